@@ -103,10 +103,16 @@ def link_velocity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts(spark, data_dir, L.FEATURE_GROUPS["velocity"])
 
 
-def write_link_features(features: DataFrame, path: str) -> DataFrame:
-    """Write the feature table partitioned by the spine date and read it back."""
+def write_link_features(features: DataFrame, path: str,
+                        partition_by: tuple[str, ...] = ("year", "month")) -> DataFrame:
+    """Write the feature table partitioned by the spine date and read it back.
+
+    Rows are range-partitioned on the date parts and entity first, so each task writes
+    few partition folders and a busy date is split over several tasks.
+    """
     out = L.with_date_parts(features)
-    out.write.mode("errorifexists").partitionBy("year", "month", "day").parquet(path)
+    out = out.repartitionByRange(*partition_by, "day", "entity_id")
+    out.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     spark = features.sparkSession
     back = spark.read.schema(out.schema).parquet(path)
     return back.select(*out.columns)
