@@ -49,23 +49,21 @@ def _knn_block(k: int, features: list[str], key: str, target: str):
                                  "_val": pd.Series([], dtype="float64")})
         a = rec[features].to_numpy(dtype="float64")
         b = don[features].to_numpy(dtype="float64")
-        ma, mb = ~np.isnan(a), ~np.isnan(b)
-        a0, b0 = np.nan_to_num(a), np.nan_to_num(b)
-        both = ma.astype("float64") @ mb.T.astype("float64")
-        # sum over shared features of (a - b)^2 = a^2 * mb + b^2 * ma - 2ab
-        sq = (a0 * a0) @ mb.T.astype("float64") + ma.astype("float64") @ (b0 * b0).T - 2 * a0 @ b0.T
-        sq = np.maximum(sq, 0.0)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            dist = np.where(both > 0, sq / both, np.inf)
-        kk = min(k, dist.shape[1])
         dids = don[key].to_numpy()
         vals = don[target].to_numpy(dtype="float64")
+        rids = rec[key].to_numpy()
+        kk = min(k, len(b))
         rows = []
-        for i in range(dist.shape[0]):
-            order = np.lexsort((dids, dist[i]))[:kk]
-            for j in order:
-                if np.isfinite(dist[i, j]):
-                    rows.append((int(rec[key].iloc[i]), int(dids[j]), float(dist[i, j]), float(vals[j])))
+        step = max(1, 4_000_000 // max(1, b.size))
+        for lo in range(0, len(a), step):
+            diff = a[lo:lo + step, None, :] - b[None, :, :]
+            shared = (~np.isnan(diff)).sum(axis=2)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                dist = np.where(shared > 0, np.nansum(diff * diff, axis=2) / shared, np.inf)
+            for i in range(dist.shape[0]):
+                order = np.lexsort((dids, dist[i]))[:kk]
+                rows += [(int(rids[lo + i]), int(dids[j]), float(dist[i, j]), float(vals[j]))
+                         for j in order if np.isfinite(dist[i, j])]
         return pd.DataFrame(rows, columns=["_rid", "_did", "_dist", "_val"])
     return run
 
@@ -83,7 +81,7 @@ def knn_fill(df: DataFrame, key: str, target: str, features: Sequence[str], k: i
     the table is too large for that.
     """
     features = list(features)
-    base = df.select(key, target, *[present(df, c).alias(c) for c in features])
+    base = df.select(key, present(df, target).alias(target), *[present(df, c).alias(c) for c in features])
     rec = recipients if recipients is not None else base.where(F.col(target).isNull())
     don = donors if donors is not None else base.where(F.col(target).isNotNull())
     n_don = don.count()

@@ -94,7 +94,8 @@ def poisson_weight(u: Column, max_weight: int = 20) -> Column:
 def bootstrap_samples(df: DataFrame, key: str, trials: int = 100, seed: int = DEFAULT_SEED,
                       keep_zero: bool = False) -> DataFrame:
     """Rows of each trial with their Poisson(1) resampling weight (zero weights dropped)."""
-    rows = df.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))).cast("int"))
+    rows = df.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
+    rows = rows.withColumn("trial", F.col("trial").cast("int"))
     u = uniform(F.concat(F.lit("boot"), F.col("trial").cast("string")), key, seed)
     out = rows.withColumn("weight", poisson_weight(u))
     return out if keep_zero else out.where(F.col("weight") > 0)

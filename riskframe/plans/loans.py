@@ -306,8 +306,13 @@ def _number_sql(c: str) -> str:
             f"THEN CAST({t} AS DOUBLE) END")
 
 
+def _nan_sql(c: str) -> str:
+    """NaN test by text form, robust to every NaN bit pattern."""
+    return f"(lower(CAST({c} AS VARCHAR)) LIKE '%nan')"
+
+
 def _missing_sql(c: str) -> str:
-    return f"({c} IS NULL OR isnan({c}))" if c in _DOUBLE_COLS else f"({c} IS NULL)"
+    return f"({c} IS NULL OR (lower(CAST({c} AS VARCHAR)) LIKE '%nan'))" if c in _DOUBLE_COLS else f"({c} IS NULL)"
 
 
 CLEAN_STRINGS_SQL = "SELECT app_id, " + ", ".join(
@@ -379,9 +384,13 @@ MISSING_PROFILE_SQL = " UNION ALL ".join(
 _DTYPE = {"StringType()": "string", "DoubleType()": "double", "LongType()": "bigint",
           "IntegerType()": "int", "TimestampType()": "timestamp"}
 
+def _distinct_arg(c: str) -> str:
+    return f"CASE WHEN NOT {_nan_sql(c)} THEN {c} END" if c in _DOUBLE_COLS else c
+
+
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{f.name}' AS \"column\", '{_DTYPE[repr(f.dataType)]}' AS dtype, count(*)::BIGINT AS n_rows, "
-    f"count(DISTINCT {('CASE WHEN NOT isnan(' + f.name + ') THEN ' + f.name + ' END') if f.name in _DOUBLE_COLS else f.name})::BIGINT AS n_distinct "
+    f"count(DISTINCT {_distinct_arg(f.name)})::BIGINT AS n_distinct "
     f"FROM loan_apps" for f in SCHEMAS["loan_apps"].fields)
 
 COLUMN_MODES_SQL = " UNION ALL ".join(
@@ -389,9 +398,9 @@ COLUMN_MODES_SQL = " UNION ALL ".join(
     f"GROUP BY {c} ORDER BY n DESC, {c} LIMIT 1)" for c in MODE_COLUMNS)
 
 GROUP_MEANS_SQL = """
-SELECT grade, term, avg(CASE WHEN NOT isnan(int_rate) THEN int_rate END) AS mean_int_rate,
-       avg(CASE WHEN NOT isnan(annual_inc) THEN annual_inc END) AS mean_annual_inc,
-       avg(CASE WHEN NOT isnan(dti) THEN dti END) AS mean_dti
+SELECT grade, term, avg(CASE WHEN NOT (lower(CAST(int_rate AS VARCHAR)) LIKE '%nan') THEN int_rate END) AS mean_int_rate,
+       avg(CASE WHEN NOT (lower(CAST(annual_inc AS VARCHAR)) LIKE '%nan') THEN annual_inc END) AS mean_annual_inc,
+       avg(CASE WHEN NOT (lower(CAST(dti AS VARCHAR)) LIKE '%nan') THEN dti END) AS mean_dti
 FROM loan_apps WHERE grade IS NOT NULL AND term IS NOT NULL GROUP BY grade, term
 """
 
@@ -421,7 +430,7 @@ FROM tab t JOIN tab m ON m.grade = t.grade AND m.home_ownership = 'All'
 """
 
 BOX_STATS_SQL = """
-WITH v AS (SELECT grade, int_rate AS x FROM loan_apps WHERE grade IS NOT NULL AND int_rate IS NOT NULL AND NOT isnan(int_rate)),
+WITH v AS (SELECT grade, int_rate AS x FROM loan_apps WHERE grade IS NOT NULL AND int_rate IS NOT NULL AND NOT (lower(CAST(int_rate AS VARCHAR)) LIKE '%nan')),
 q AS (SELECT grade, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3 FROM v GROUP BY grade)
 SELECT q.grade, q.q1, q.median, q.q3,
   min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
@@ -432,7 +441,7 @@ FROM v JOIN q USING (grade) GROUP BY q.grade, q.q1, q.median, q.q3
 
 GROUP_HISTOGRAM_SQL = """
 WITH v AS (SELECT home_ownership, annual_inc AS x FROM loan_apps
-           WHERE home_ownership IS NOT NULL AND annual_inc IS NOT NULL AND NOT isnan(annual_inc)),
+           WHERE home_ownership IS NOT NULL AND annual_inc IS NOT NULL AND NOT (lower(CAST(annual_inc AS VARCHAR)) LIKE '%nan')),
 r AS (SELECT home_ownership, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v GROUP BY home_ownership),
 r2 AS (SELECT *, (hi - lo) / 10 AS w FROM r),
@@ -447,7 +456,7 @@ FROM b LEFT JOIN c USING (home_ownership, bin)
 
 def _corr_sql() -> str:
     def val(c):
-        return f"CASE WHEN NOT isnan({c}) THEN {c} END" if c in _DOUBLE_COLS else c
+        return f"CASE WHEN NOT (lower(CAST({c} AS VARCHAR)) LIKE '%nan') THEN {c} END" if c in _DOUBLE_COLS else c
     parts = []
     for a in _NUM_COLS:
         for b in _NUM_COLS:
@@ -480,7 +489,7 @@ FROM loan_apps l LEFT JOIN p ON p.purpose = l.purpose LEFT JOIN h ON h.home_owne
 def _variance_sql() -> str:
     parts = []
     for c in _NUM_COLS:
-        x = f"CASE WHEN NOT isnan({c}) THEN {c} END" if c in _DOUBLE_COLS else c
+        x = f"CASE WHEN NOT (lower(CAST({c} AS VARCHAR)) LIKE '%nan') THEN {c} END" if c in _DOUBLE_COLS else c
         parts.append(
             f"SELECT '{c}' AS \"column\", var_pop(CASE WHEN mx = mn THEN 0.0 ELSE (x - mn) / (mx - mn) END) AS variance "
             f"FROM (SELECT {x} AS x, min({x}) OVER () AS mn, max({x}) OVER () AS mx FROM loan_apps)")

@@ -157,7 +157,7 @@ def assign_blocks(spark: SparkSession, data_dir: str, size: int = 1000) -> DataF
 
 _SCORED_SQL = """
 WITH s AS (SELECT *, CASE WHEN obs = 'pos' THEN 1 ELSE 0 END AS y
-           FROM model_scores WHERE p_pos IS NOT NULL AND NOT isnan(p_pos))
+           FROM model_scores WHERE p_pos IS NOT NULL AND NOT (lower(CAST(p_pos AS VARCHAR)) LIKE '%nan'))
 """
 
 REGRESSION_METRICS_SQL = _SCORED_SQL + """
@@ -247,7 +247,7 @@ FROM r a JOIN r b ON a.k = b.k AND a.model = 'gbm_tuned' AND b.model = 'logit_l2
 
 FOLD_AUC_SUMMARY_SQL = """
 WITH s AS (SELECT *, CASE WHEN obs = 'pos' THEN 1 ELSE 0 END AS y
-           FROM model_scores WHERE p_pos IS NOT NULL AND NOT isnan(p_pos)),
+           FROM model_scores WHERE p_pos IS NOT NULL AND NOT (lower(CAST(p_pos AS VARCHAR)) LIKE '%nan')),
 pairs AS (
   SELECT a.model, a.fold, sum(CASE WHEN a.p_pos > b.p_pos THEN 1.0 WHEN a.p_pos = b.p_pos THEN 0.5 ELSE 0 END) AS w
   FROM s a JOIN s b ON a.model = b.model AND a.fold = b.fold AND a.y = 1 AND b.y = 0
