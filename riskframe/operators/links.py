@@ -424,8 +424,10 @@ def spine_counts(spine: DataFrame, pairs: DataFrame, features: list[str],
         rows = rows.select("entity_id", "as_of", "linked_id", "status",
                            *[c for c in pairs.columns if c.startswith(("n_", "fast_"))])
     flags = feature_flags(rows, with_status, config)
-    per_spine = rows.groupBy("entity_id", "as_of").agg(
-        *[F.count_if(flags[f]).alias(f"{f}_ct") for f in features])
+    # Evaluate each rule once per pair row in a projection, then count plain booleans.
+    flagged = rows.select("entity_id", "as_of", *[flags[f].alias(f"_f_{f}") for f in features])
+    per_spine = flagged.groupBy("entity_id", "as_of").agg(
+        *[F.count_if(F.col(f"_f_{f}")).alias(f"{f}_ct") for f in features])
     out = spine.select("entity_id", "as_of").join(per_spine, ["entity_id", "as_of"], "left")
     return out.select("entity_id", "as_of",
                       *[F.coalesce(F.col(f"{f}_ct"), F.lit(0)).cast("bigint").alias(f"{f}_ct")
