@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import jaccard, mixing, repeats, tokens
+from riskframe.llm import contamination, jaccard, mixing, repeats, sharding, tokens, toxicity
 from riskframe.session import job_dir
 from riskframe.sources.tables import table_path
 
@@ -46,3 +46,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents by four-word shingles."""
     return jaccard.similar_documents(_documents(spark, data_dir))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item."""
+    return contamination.contaminated_documents(
+        _documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document."""
+    names = [f"shard-{k:03d}" for k in range(sharding.SHARDS)]
+    return sharding.assign_shards(_documents(spark, data_dir).select("doc_id", "text"), names).select(
+        "doc_id", "slot", "shard")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents, learned from three quarters of the labelled ones."""
+    part = F.crc32(F.col("doc_id").cast("string")) % 4
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(part != 2)
+    docs = _documents(spark, data_dir)
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), "score", "predicted")
