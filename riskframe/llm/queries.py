@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import contamination, jaccard, mixing, repeats, sharding, tokens, toxicity
+from riskframe.llm import contamination, embeddings, jaccard, mixing, repeats, sharding, tokens, toxicity
 from riskframe.session import job_dir
 from riskframe.sources.tables import table_path
 
@@ -68,3 +68,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.fit_toxicity(docs, labels))
     return scored.select("doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate components of all embeddings with the same label."""
+    return embeddings.similar_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
