@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 BUCKET_BYTES = 16 << 20
 
 
-def bucket_count(docs: DataFrame, column: str = "text") -> int:
-    """Buckets for an exchange of all words of a column: one for about 16 MB of text."""
-    total = docs.agg(F.sum(F.octet_length(column))).first()[0] or 0
-    return 8 + int(total) // BUCKET_BYTES
+def bucket_count(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """Buckets for an exchange of all words of ``text``: one for about 16 MB of it by default."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return 8 + int(total) // bucket_bytes
 
 
 def pack(values: np.ndarray) -> bytes:

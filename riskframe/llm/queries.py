@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import contamination, embeddings, jaccard, mixing, repeats, sharding, tokens, toxicity
+from riskframe.llm import contamination, embeddings, jaccard, markov, mixing, repeats, sharding, tokens, toxicity
 from riskframe.session import job_dir
 from riskframe.sources.tables import table_path
 
@@ -73,3 +73,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all embeddings with the same label."""
     return embeddings.similar_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihoods of all documents under a model of nine tenths of them."""
+    rest = F.crc32(F.col("doc_id").cast("string")) % 10
+    scored = markov.score_texts(_documents(spark, data_dir), rest != 0)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
