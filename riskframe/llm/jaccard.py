@@ -216,3 +216,12 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     return rows.join(least, "part", "left").select(
         "doc_id", "n_shingles", F.when(F.col("part").isNull(), F.col("doc_id")).otherwise(F.col("least"))
         .alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """The document with the least id of every group of similar ones, with all its columns.
+
+    Rows that repeat both id and text stay once.  Rows without an id stay unless they are such a repeat.
+    """
+    repeats = similar_documents(docs, size, percent).where("component_id != doc_id").select("doc_id").distinct()
+    return docs.join(repeats, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)

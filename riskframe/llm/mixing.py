@@ -46,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
                 seed: int = 42) -> DataFrame:
-    """``doc_id, source, size, source_size, target, copies``: how often the mix takes each document.
+    """``doc_id, text_id, source, size, source_size, target, copies``: how often the mix takes each document.
 
     Within a source every document is expected equally often: target by source size.  The documents
     lie on a line, each as long as its expected copies, in order of size; a document is taken once for
@@ -59,7 +59,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
     size 0; rows that repeat an id are documents of their own; an empty table gives an empty result.
     """
     bins = F.floor(F.log2(F.col("size") + 1) * 64)
-    rows = docs.select("doc_id", "source", word_count("text").alias("size"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "source", word_count("text").alias("size"))
     rows = rows.withColumn("cell", bins * SPREAD + F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)))
     rows = cut_lineage(rows)
     cells = rows.groupBy("source", "cell").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
@@ -73,8 +73,20 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
     places = cells.join(targets, F.col("c.source").eqNullSafe(F.col("t.source"))).select(
         F.col("c.source").alias("cell_source"), F.col("cell").alias("of_cell"), "before", "source_size",
         "target", "piece", "offset")
-    placed = rows.withColumn("k", F.row_number().over(Window.partitionBy("source", "cell").orderBy("size", "doc_id")))
+    placed = rows.withColumn("k", F.row_number().over(Window.partitionBy("source", "cell").orderBy("size", "doc_id", "text_id")))
     placed = placed.join(places, F.col("source").eqNullSafe(F.col("cell_source")) & (F.col("cell") == F.col("of_cell")))
     end = F.col("offset") + (F.col("before") + F.col("k")) * F.col("piece")
     copies = F.shiftright(end, 28) - F.shiftright(end - F.col("piece"), 28)
-    return placed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return placed.select("doc_id", "text_id", "source", "size", "source_size", "target", copies.alias("copies"))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
+                    max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The mix itself: every document as often as ``mix_sources`` takes it, with all its columns."""
+    taken = mix_sources(docs, weights, max_repeats).groupBy("doc_id", "text_id", "source").agg(
+        F.sum("copies").cast("int").alias("copies")).where("copies > 0").select(
+        F.struct("doc_id", "text_id", "source").alias("key"), "copies")
+    rows = docs.dropDuplicates(["doc_id", "text", "source"]).select(F.struct(*docs.columns).alias("row"))
+    key = F.struct("row.doc_id", F.xxhash64("row.text").alias("text_id"), "row.source")
+    rows = rows.withColumn("key", key).join(taken, "key")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import contamination, embeddings, jaccard, markov, mixing, repeats, sharding, tokens, toxicity
+from riskframe.llm import contamination, embeddings, jaccard, markov, mixing, personal, repeats, sharding, tokens, toxicity
 from riskframe.session import job_dir
 from riskframe.sources.tables import table_path
 
@@ -26,7 +26,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token blocks and report each one's place and checksum from the files."""
     path = job_dir(spark, "tokens")
-    tokens.write_tokens(_documents(spark, data_dir), tokenizer_path(), path)
+    tokens.token_blocks(_documents(spark, data_dir), tokenizer_path()).write.parquet(path)
     return tokens.token_checksums(tokens.read_tokens(spark, path))
 
 
@@ -81,3 +81,10 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = markov.score_texts(_documents(spark, data_dir), rest != 0)
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in all documents, with a digest of the exact matches."""
+    found = personal.find_personal_data(_documents(spark, data_dir))
+    return found.select("doc_id", *[f"n_{kind}" for kind in personal.KINDS],
+                        F.sha2("base_spans", 256).alias("base_sha256"), "spans")

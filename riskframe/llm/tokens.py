@@ -124,8 +124,8 @@ class Encoder:
         return ids, (before + took)[last]
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1) -> None:
-    """Encode ``text`` and write token blocks in ascending ``doc_id`` order as a table at ``path``.
+def token_blocks(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
+    """Token blocks of all texts in ascending ``doc_id`` order; to be written as a table.
 
     Every document ends with ``end_id``.  Null and empty texts hold only that id.  Documents without
     an id come first; those that share an id are ordered by a hash of their text.  A block closes once it has a million
@@ -164,7 +164,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1) ->
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     laid = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    laid.mapInArrow(blocks, BLOCKS).write.parquet(path)
+    return laid.mapInArrow(blocks, BLOCKS)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

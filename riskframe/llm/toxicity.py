@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.llm.words import Words, text_slices
 from riskframe.session import cut_lineage
@@ -229,7 +230,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     Null and empty texts hold no evidence and get the lowest score.
     """
     docs = docs.drop("score", "predicted")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         match = Matcher(model.stems, model.fuzzy)
@@ -240,4 +240,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
                     [*rows.columns, pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
                     names=[*rows.schema.names, "score", "predicted"])
 
-    return docs.mapInArrow(score, f"{fields}, score double, predicted int")
+    more = [T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())]
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, *more]))
+
+
+def without_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows that score below ``threshold``, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        match = Matcher(model.stems, model.fuzzy)
+        for batch in batches:
+            for rows in text_slices(batch):
+                scores = model.scores(evidence(rows["text"], match, model.ordinary))
+                yield rows.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
