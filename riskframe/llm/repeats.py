@@ -14,8 +14,9 @@ from riskframe.llm.exchange import bucket_count, by_bucket, pack, unpack_all
 from riskframe.llm.words import Words, mix, text_slices, window_hashes, window_starts
 
 PHRASE = 13
-ENTRIES = "bucket int, hashes binary, docs binary, doc_id bigint"
-FOUND = "doc_id bigint, phrases binary"
+FOUND = pa.schema({"part": pa.int32(), "hashes": pa.binary(), "docs": pa.binary()})
+ENTRIES = pa.schema({"bucket": pa.int32(), "hashes": pa.binary(), "docs": pa.binary(), "settled": pa.bool_()})
+CUT = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "text": pa.string()})
 
 
 def _later(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,28 +33,25 @@ def _later(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return later, first
 
 
-def _by_document(docs: np.ndarray, phrases: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Each document with the packed hashes of its repeated phrases; ``docs`` must be sorted."""
-    starts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])[:len(docs)])
-    packed = [phrases[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(docs)])]
-    return pa.array(docs[starts], pa.int64()), pa.array(packed, pa.binary())
+def _packed(buckets: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> tuple[list, list, list]:
+    """Bucket numbers, and for each the packed hashes and document ids."""
+    sent = list(by_bucket(buckets.astype(np.int32), hashes, docs))
+    return [b for b, _ in sent], [c[0].tobytes() for _, c in sent], [pack(c[1]) for _, c in sent]
 
 
-def repeated_phrases(docs: DataFrame, size: int = PHRASE) -> DataFrame:
-    """``doc_id, phrases``: hashes of the document's phrases that a smaller document has as well.
+def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.uint64), unpack_all(rows["docs"], np.int64)
+
+
+def repeated_phrases(docs: DataFrame, parts: int, size: int = PHRASE) -> DataFrame:
+    """``part, hashes, docs``: phrases of documents that a smaller document has as well.
 
     All phrases of all documents form the reference text, cut into blocks by phrase hash.  Every
     document is looked up in every block that can hold one of its phrases.  A phrase is first settled
     inside its batch of documents: only its smallest holder goes to the block, all others are repeats
     already.  So a passage that a third of all documents share costs a block one entry per batch, and
-    no task ever holds all its places.
+    no task ever holds all its places.  The answers are packed by ``doc_id`` modulo ``parts``.
     """
-    buckets = np.uint64(bucket_count(docs))
-
-    def rows_of(buckets: np.ndarray, hashes: list, docs: list, ids: pa.Array) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(buckets, pa.int32()), pa.array(hashes, pa.binary()), pa.array(docs, pa.binary()), ids],
-            names=["bucket", "hashes", "docs", "doc_id"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,47 +61,46 @@ def repeated_phrases(docs: DataFrame, size: int = PHRASE) -> DataFrame:
                 hashes = window_hashes(words.hashes(), size)[window_starts(words.counts, size)]
                 ids = np.repeat(rows["doc_id"].to_numpy(), np.maximum(words.counts - size + 1, 0))
                 later, first = _later(hashes, ids)
-                settled, phrases = _by_document(ids[later], hashes[later])
-                yield rows_of(settled.to_numpy() % int(buckets), phrases.to_pylist(), [None] * len(settled), settled)
-                sent = list(by_bucket((hashes[first] % buckets).astype(np.int32), hashes[first], ids[first]))
-                yield rows_of([b for b, _ in sent], [c[0].tobytes() for _, c in sent], [pack(c[1]) for _, c in sent],
-                              pa.nulls(len(sent), pa.int64()))
+                for chosen, buckets in ((later, ids % parts), (first, hashes % np.uint64(parts))):
+                    columns = _packed(buckets[chosen], hashes[chosen], ids[chosen])
+                    yield pa.RecordBatch.from_pydict(
+                        dict(zip(ENTRIES.names, [*columns, [chosen is later] * len(columns[0])])), ENTRIES)
 
     def look_up(block: pa.Table) -> pa.Table:
-        settled = block.filter(pc.is_null(block["docs"]))
-        entries = block.filter(pc.is_valid(block["docs"]))
-        ids = unpack_all(entries["docs"], np.int64)
-        hashes = np.frombuffer(b"".join(entries["hashes"].to_pylist()), np.uint64)
+        hashes, ids = _entries(block.filter(pc.invert(block["settled"])))
         order = np.argsort(ids, kind="stable")
         ids, hashes = ids[order], hashes[order]
         later, _ = _later(hashes, ids)
-        found = pa.table(_by_document(ids[later], hashes[later]), names=["doc_id", "phrases"])
-        return pa.concat_tables([found, settled.select(["doc_id", "hashes"]).rename_columns(["doc_id", "phrases"])])
+        columns = _packed(ids[later] % parts, hashes[later], ids[later])
+        found = pa.Table.from_pydict(dict(zip(FOUND.names, columns)), FOUND)
+        settled = block.filter(block["settled"]).select(["bucket", "hashes", "docs"])
+        return pa.concat_tables([found, settled.rename_columns(FOUND.names)])
 
-    entries = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(index, ENTRIES)
-    return entries.groupBy("bucket").applyInArrow(look_up, FOUND)
+    entries = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
+        index, "bucket int, hashes binary, docs binary, settled boolean")
+    return entries.groupBy("bucket").applyInArrow(look_up, "part int, hashes binary, docs binary")
 
 
-def covered_words(words: Words, phrases: list[list[bytes] | None], size: int = PHRASE) -> np.ndarray:
+def covered_words(words: Words, ids: np.ndarray, hashes: np.ndarray, docs: np.ndarray,
+                  size: int = PHRASE) -> np.ndarray:
     """Parse each text into factors that copy earlier documents and single words that do not.
 
     A factor starts at a repeated phrase and grows while the phrase one word further on is repeated
     too.  A phrase that begins in one factor and ends in the next is looked up like any other, so
-    factor borders hide nothing.  Returns for every word whether it lies in a factor.
+    factor borders hide nothing.  ``ids`` are the texts' documents; ``hashes`` and ``docs`` list repeated
+    phrases.  Returns for every word whether it lies in a factor.
     """
     edges = np.zeros(len(words.index) + 1, np.int32)
-    found = [np.frombuffer(b"".join(p or ()), np.uint64) for p in phrases]
-    has = np.array([len(f) > 0 for f in found], bool)
-    if has.any():
-        salt = mix(np.arange(1, len(found) + 1, dtype=np.uint64))
-        starts = window_starts(words.counts, size)
-        owner = np.repeat(np.arange(len(found)), np.maximum(words.counts - size + 1, 0))
-        starts, owner = starts[has[owner]], owner[has[owner]]
-        hashes = window_hashes(words.hashes(), size)[starts] ^ salt[owner]
-        wanted = np.concatenate([f ^ s for f, s in zip(found, salt)])
-        copied = starts[np.isin(hashes, wanted)]
-        edges[copied] += 1
-        edges[copied + size] -= 1
+    starts = window_starts(words.counts, size)
+    owner = np.repeat(ids, np.maximum(words.counts - size + 1, 0))
+    maybe = np.isin(owner, docs)
+    starts, owner = starts[maybe], owner[maybe]
+    if len(starts):
+        # A phrase and its document in one number: equal only for the same phrase in the same document.
+        phrases = window_hashes(words.hashes(), size)[starts] ^ mix(owner.view(np.uint64) + np.uint64(1))
+        copied = starts[np.isin(phrases, hashes ^ mix(docs.view(np.uint64) + np.uint64(1)))]
+        edges += np.bincount(copied, minlength=len(edges)).astype(np.int32)
+        edges -= np.bincount(copied + size, minlength=len(edges)).astype(np.int32)
     return np.cumsum(edges[:-1]) > 0
 
 
@@ -115,19 +112,27 @@ def remove_repeats(docs: DataFrame, size: int = PHRASE) -> DataFrame:
     Null and empty texts have no words.  Rows without an id are neither cut nor compared; rows that
     share an id are never repeats of each other.  An empty table gives an empty result.
     """
-    found = repeated_phrases(docs, size).groupBy("doc_id").agg(F.collect_list("phrases").alias("phrases"))
+    parts = bucket_count(docs)
+    found = repeated_phrases(docs, parts, size)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
+        hashes, holders = _entries(found)
+        results = []
+        for batch in texts.combine_chunks().to_batches():
             for rows in text_slices(batch):
                 words = Words(rows["text"])
-                keep = ~covered_words(words, rows["phrases"].to_pylist(), size)
+                named = pc.is_valid(rows["doc_id"]).to_numpy(zero_copy_only=False)
+                ids = pc.fill_null(rows["doc_id"], 0).to_numpy()
+                keep = ~(covered_words(words, ids, hashes, holders, size) & np.repeat(named, words.counts))
                 kept = np.concatenate([[0], np.cumsum(keep)])[words.offsets]
                 flat = words.distinct.take(pa.array(words.index[keep]))
                 lists = pa.ListArray.from_arrays(pa.array(kept, pa.int32()), flat)
-                yield pa.RecordBatch.from_arrays(
+                results.append(pa.RecordBatch.from_arrays(
                     [rows["doc_id"], pa.array(words.counts), pa.array(words.counts - np.diff(kept)),
-                     pc.binary_join(lists, " ")], names=["doc_id", "n_words", "n_removed", "text"])
+                     pc.binary_join(lists, " ")], names=CUT.names))
+        return pa.Table.from_batches(results, CUT)
 
-    joined = docs.select("doc_id", "text").join(found, "doc_id", "left")
-    return joined.mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")
+    part = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(parts)).cast("int")
+    texts = docs.select(part.alias("part"), "doc_id", "text").groupBy("part")
+    return texts.cogroup(found.groupBy("part")).applyInArrow(
+        cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")
