@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-BATCH_CHARS = 12_000_000
+BATCH_CHARS = 4_000_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
