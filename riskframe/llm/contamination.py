@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.exchange import small
 from riskframe.session import cut_lineage
 
 WINDOW, EQUAL = 13, 11
 #: 1: the word counts, 0: it may differ.  Any 13 words with two replaced ones keep one of these whole.
 MASKS = ("11010111", "111001011")
-BROADCAST_ROWS = 2_000_000
 
 
 def word_hashes(text: str | Column) -> Column:
@@ -31,11 +31,6 @@ def seeds(rows: DataFrame, key: str, hashes: str) -> DataFrame:
     return rows.select(key, "at", F.explode(F.array(*each)).alias("seed")).where("seed is not null")
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """Mark a written table of three numbers a row for broadcast, if it really is small."""
-    return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
-
-
 def contaminated_documents(docs: DataFrame, tests: DataFrame) -> DataFrame:
     """``doc_id, item_id, n_equal``: documents with a passage of a test item.
 
@@ -48,11 +43,11 @@ def contaminated_documents(docs: DataFrame, tests: DataFrame) -> DataFrame:
     result; repeated rows count once.  Seeds and hits are broadcast only after their number was checked.
     """
     items = tests.select("item_id", word_hashes("text").alias("item")).where(F.size("item") >= WINDOW)
-    probes = _small(cut_lineage(seeds(items, "item_id", "item").toDF("item_id", "item_at", "seed").distinct()))
+    probes = small(cut_lineage(seeds(items, "item_id", "item").toDF("item_id", "item_at", "seed").distinct()))
     texts = docs.select("doc_id", word_hashes("text").alias("words"))
     hits = seeds(texts, "doc_id", "words").join(probes, "seed")
     hits = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    aligned = docs.select("doc_id", "text").join(_small(cut_lineage(hits)), "doc_id").join(items, "item_id")
+    aligned = docs.select("doc_id", "text").join(small(cut_lineage(hits)), "doc_id").join(items, "item_id")
     aligned = aligned.withColumn("words", word_hashes("text"))
     left, right = F.greatest(-F.col("shift"), F.lit(0)), F.greatest(F.col("shift"), F.lit(0))
     equal = F.zip_with(F.slice("item", left + 1, F.size("item")), F.slice("words", right + 1, F.size("item") - left),

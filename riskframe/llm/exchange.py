@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_BYTES = 16 << 20
+BROADCAST_ROWS = 1_000_000
 
 
 def bucket_count(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
@@ -45,3 +46,8 @@ def by_bucket(buckets: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int,
     columns = [c[order] for c in columns]
     for start, end in zip(starts, [*starts[1:], len(buckets)]):
         yield int(buckets[start]), [c[start:end] for c in columns]
+
+
+def small(rows: DataFrame) -> DataFrame:
+    """Mark a written table of a few numbers a row for broadcast, if it really has few rows."""
+    return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows

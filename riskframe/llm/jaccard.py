@@ -16,10 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
+from riskframe.llm.exchange import bucket_count, by_bucket, pack, small, unpack_all
 from riskframe.llm.words import Words, mix, text_slices, window_hashes
 from riskframe.session import cut_lineage
 
@@ -27,6 +29,7 @@ SHINGLE, PERCENT = 4, 85
 COORDINATES = 64
 LEAF, TILE = 32, 1024
 SINGLE = 64
+DEALT = pa.schema({"bucket": pa.int32(), "names": pa.binary(), "nodes": pa.binary(), "hubs": pa.binary()})
 SETS = "doc_id bigint, text_id bigint, n_shingles bigint, node bigint, counts binary, names array<bigint>"
 
 
@@ -99,6 +102,54 @@ def text_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").mapInArrow(profile, SETS)
 
 
+def _links(names: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the distinct (name, node) pairs by name and node, and the place of each name's least node."""
+    order = np.lexsort((nodes, names))
+    new_name = np.ones(len(order), bool)
+    new_name[1:] = np.diff(names[order]) != 0
+    new = new_name.copy()
+    new[1:] |= np.diff(nodes[order]) != 0
+    least = order[new_name][np.cumsum(new_name) - 1]
+    return order[new], least[new]
+
+
+def shared_names(profiles: DataFrame, buckets: int) -> DataFrame:
+    """``name, node, hub``: sets that share a name, each with a lesser one of them.
+
+    Sets are first linked to the least one in their batch, and only that one goes on to the bucket of the
+    name.  So a name that a third of all sets have costs its bucket one entry per batch.
+    """
+
+    def table(schema: pa.Schema, *columns: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(dict(zip(schema.names, columns)), schema)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pc.is_valid(batch["node"]))
+            names = batch["names"].flatten().to_numpy()
+            nodes = batch["node"].to_numpy()[pc.list_parent_indices(batch["names"]).to_numpy()]
+            own, least = _links(names, nodes)
+            names, nodes, hubs = names[own], nodes[own], nodes[least]
+            first = nodes == hubs
+            for chosen, keys in ((first, names), (~first, nodes)):
+                sent = list(by_bucket((keys[chosen] % buckets).astype(np.int32), names[chosen], nodes[chosen], hubs[chosen]))
+                yield table(DEALT, [b for b, _ in sent], [pack(c[0]) for _, c in sent], [pack(c[1]) for _, c in sent],
+                            [None if chosen is first else pack(c[2]) for _, c in sent])
+
+    def meet(bucket: pa.Table) -> pa.Table:
+        settled, rest = bucket.filter(pc.is_valid(bucket["hubs"])), bucket.filter(pc.is_null(bucket["hubs"]))
+        names, nodes = unpack_all(rest["names"], np.int64), unpack_all(rest["nodes"], np.int64)
+        own, least = _links(names, nodes)
+        own, least = own[nodes[own] != nodes[least]], least[nodes[own] != nodes[least]]
+        columns = [(names[own], "names"), (nodes[own], "nodes"), (nodes[least], "hubs")]
+        return pa.table([np.concatenate([found, unpack_all(settled[name], np.int64)]) for found, name in columns],
+                        names=["name", "node", "hub"])
+
+    return profiles.select("node", "names").mapInArrow(
+        deal, "bucket int, names binary, nodes binary, hubs binary").groupBy("bucket").applyInArrow(
+        meet, "name bigint, node bigint, hub bigint")
+
+
 def close_points(counts: np.ndarray, labels: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of points with different labels whose count vectors allow the asked similarity.
 
@@ -152,7 +203,7 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, per
     pairs = pairs.join(points.toDF("a", "a_counts"), "a").join(points.toDF("b", "b_counts"), "b")
     pairs = cut_lineage(pairs.mapInArrow(bounded, "a bigint, b bigint"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    wanted = wanted.select("node", F.col("doc_id").alias("id"), "text_id")
+    wanted = small(cut_lineage(wanted.select("node", F.col("doc_id").alias("id"), "text_id")))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
     texts = texts.join(wanted, (F.col("doc_id").eqNullSafe(F.col("id"))) & (texts.text_id == wanted.text_id))
     texts = texts.select("node", "text")
@@ -169,11 +220,11 @@ def _unsettled(shared: DataFrame, nodes: DataFrame, parts: DataFrame, percent: i
     label = F.coalesce("part", "node")
     shared = shared.join(of, "node", "left").select("name", "node", "hub", label.alias("part"))
     hubs = of.toDF("hub", "hub_part")
-    mixed = shared.join(hubs, "hub", "left").where(F.col("part") != F.coalesce("hub_part", "hub"))
-    mixed = mixed.groupBy("name").agg(F.first("hub").alias("hub"))
-    hub_rows = mixed.join(hubs, "hub", "left").select("name", F.col("hub").alias("node"),
-                                                      F.coalesce("hub_part", "hub").alias("part"))
-    members = shared.join(mixed.select("name"), "name", "left_semi").select("name", "node", "part").union(hub_rows)
+    shared = shared.join(hubs, "hub", "left").select("name", "node", "part", "hub",
+                                                     F.coalesce("hub_part", "hub").alias("hub_part"))
+    mixed = shared.where("part != hub_part").select("name").distinct()
+    members = shared.join(mixed, "name", "left_semi")
+    members = members.select("name", "node", "part").union(members.select("name", "hub", "hub_part")).distinct()
     tiles = members.groupBy("name").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     members = members.join(tiles, "name").join(nodes.select("node", "counts"), "node")
     own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
@@ -201,10 +252,8 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     """
     profiles = cut_lineage(text_profiles(docs, size, percent))
     nodes = profiles.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_id", "counts", "names")).alias("least")).select("node", "least.*")
-    names = nodes.select("node", F.explode("names").alias("name"))
-    hubs = names.groupBy("name").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    shared = cut_lineage(names.join(hubs.select("name", "hub"), "name").where("node != hub"))
+        F.min(F.struct("doc_id", "text_id", "counts")).alias("least")).select("node", "least.*")
+    shared = cut_lineage(shared_names(profiles, bucket_count(docs)))
     links = shared.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     links = cut_lineage(verified(links, nodes, docs, size, percent))
     parts = connected_components(links)
