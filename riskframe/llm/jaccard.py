@@ -171,6 +171,33 @@ def close_points(counts: np.ndarray, labels: np.ndarray, percent: int) -> Iterat
             yield leaf[a], leaves[j][b]
 
 
+def close_in_groups(groups: np.ndarray, nodes: np.ndarray, labels: np.ndarray, counts: np.ndarray,
+                    percent: int) -> np.ndarray:
+    """Distinct pairs of nodes from ``close_points`` of every group; ``groups`` must be sorted.
+
+    A group that fits one leaf needs no tree.  All such groups are paired at once, neighbours first.
+    """
+    sizes = counts.sum(axis=1)
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    members = np.diff(np.append(starts, len(groups)))
+    found = [np.zeros((0, 2), np.int64)]
+    for start, n in zip(starts[members > LEAF], members[members > LEAF]):
+        own = slice(start, start + n)
+        for a, b in close_points(counts[own], labels[own], percent):
+            found.append(np.stack([nodes[own][a], nodes[own][b]], axis=1))
+    in_leaf = np.repeat(members <= LEAF, members)
+    for shift in range(1, min(LEAF, members.max(initial=0))):
+        a = np.flatnonzero((groups[:-shift] == groups[shift:]) & (labels[:-shift] != labels[shift:]) & in_leaf[shift:])
+        b = a + shift
+        pairs = np.stack([np.minimum(nodes[a], nodes[b]), np.maximum(nodes[a], nodes[b])], axis=1)
+        _, once = np.unique(pairs, axis=0, return_index=True)
+        a, b = a[once], b[once]
+        near = similar(np.minimum(counts[a], counts[b]).sum(axis=1), sizes[a], sizes[b], percent)
+        found.append(pairs[once][near])
+    pairs = np.concatenate(found)
+    return np.unique(np.sort(pairs, axis=1), axis=0)
+
+
 def _points(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, COORDINATES).astype(np.int64)
 
@@ -211,10 +238,11 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, per
     return pairs.mapInArrow(compared, "a bigint, b bigint")
 
 
-def _unsettled(shared: DataFrame, nodes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+def _unsettled(shared: DataFrame, nodes: DataFrame, parts: DataFrame, buckets: int, percent: int) -> DataFrame:
     """Pairs of different components that meet under a name and whose count vectors are close.
 
-    A name with many sets is cut into tiles, and each pair of tiles is a group of its own.
+    A name with many sets is cut into tiles, and each pair of tiles is a group of its own.  Many small groups
+    share a bucket.
     """
     of = parts.toDF("node", "part")
     label = F.coalesce("part", "node")
@@ -232,13 +260,17 @@ def _unsettled(shared: DataFrame, nodes: DataFrame, parts: DataFrame, percent: i
     members = members.select("name", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                              "node", "part", "counts")
 
-    def search(tile: pa.Table) -> pa.Table:
-        nodes, parts = tile["node"].to_numpy(), tile["part"].to_numpy()
-        found = [np.stack([nodes[a], nodes[b]]) for a, b in close_points(_points(tile["counts"]), parts, percent)]
-        a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    members = members.withColumn("bucket", F.pmod(F.xxhash64("name", "i", "j"), F.lit(buckets)))
+
+    def search(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by([("name", "ascending"), ("i", "ascending"), ("j", "ascending")])
+        keys = np.stack([bucket[c].to_numpy() for c in ("name", "i", "j")], axis=1)
+        groups = np.cumsum(np.any(np.diff(keys, axis=0, prepend=keys[:1]) != 0, axis=1))
+        pairs = close_in_groups(groups, bucket["node"].to_numpy(), bucket["part"].to_numpy(),
+                                _points(bucket["counts"]), percent)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return members.groupBy("name", "i", "j").applyInArrow(search, "a bigint, b bigint").distinct()
+    return members.groupBy("bucket").applyInArrow(search, "a bigint, b bigint").distinct()
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -253,11 +285,12 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     profiles = cut_lineage(text_profiles(docs, size, percent))
     nodes = profiles.where("node is not null").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_id", "counts")).alias("least")).select("node", "least.*")
-    shared = cut_lineage(shared_names(profiles, bucket_count(docs)))
+    buckets = bucket_count(docs)
+    shared = cut_lineage(shared_names(profiles, buckets))
     links = shared.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     links = cut_lineage(verified(links, nodes, docs, size, percent))
     parts = connected_components(links)
-    more = verified(_unsettled(shared, nodes, parts, percent), nodes, docs, size, percent)
+    more = verified(_unsettled(shared, nodes, parts, 4 * buckets, percent), nodes, docs, size, percent)
     parts = connected_components(parts.toDF("a", "b").union(more))
     rows = profiles.select("doc_id", "n_shingles", "node").join(parts, "node", "left").select(
         "doc_id", "n_shingles", "node", F.coalesce("component", "node").alias("part"))
