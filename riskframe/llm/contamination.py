@@ -50,7 +50,8 @@ def contaminated_documents(docs: DataFrame, tests: DataFrame) -> DataFrame:
     aligned = docs.select("doc_id", "text").join(small(cut_lineage(hits)), "doc_id").join(items, "item_id")
     aligned = aligned.withColumn("words", word_hashes("text"))
     left, right = F.greatest(-F.col("shift"), F.lit(0)), F.greatest(F.col("shift"), F.lit(0))
-    equal = F.zip_with(F.slice("item", left + 1, F.size("item")), F.slice("words", right + 1, F.size("item") - left),
+    both = F.greatest(F.least(F.size("item") - left, F.size("words") - right), F.lit(0))
+    equal = F.zip_with(F.slice("item", left + 1, both), F.slice("words", right + 1, both),
                        lambda a, b: F.when(a == b, 1).otherwise(0))
     aligned = aligned.select("doc_id", "item_id", equal.alias("equal")).where(F.size("equal") >= WINDOW)
     windows = F.transform(F.sequence(F.lit(1), F.size("equal") - WINDOW + 1), lambda k: F.aggregate(
