@@ -83,6 +83,9 @@ class LinkConfig:
 DEFAULT_CONFIG = LinkConfig()
 
 
+HUB_SALTS = 64
+
+
 # ---------------------------------------------------------------------------
 # Edge cleaning
 # ---------------------------------------------------------------------------
@@ -141,13 +144,14 @@ def clean_edges(usable: DataFrame) -> DataFrame:
     )
 
 
-def entity_values(clean: DataFrame) -> DataFrame:
+def entity_values(usable: DataFrame) -> DataFrame:
     """One row per (entity, attribute, value): first start and the sorted per-day starts.
 
+    Takes usable edges before copies merge, as a later-starting copy counts for velocity.
     ``starts`` holds one (day, earliest start that day) per calendar day, so its length is
     bounded by the number of days in the data, whatever the number of source rows.
     """
-    days = clean.groupBy("entity_id", "attribute", "attr_value",
+    days = usable.groupBy("entity_id", "attribute", "attr_value",
                          F.to_date("start_ts").alias("day")).agg(F.min("start_ts").alias("ts"))
     return days.groupBy("entity_id", "attribute", "attr_value").agg(
         F.min("ts").alias("first_start"),
@@ -161,11 +165,19 @@ def value_degree(values: DataFrame) -> DataFrame:
 
 
 def shared_entity_values(values: DataFrame, config: LinkConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Entity values on values held by ``min_entities``..``max_entities`` entities."""
-    keep = value_degree(values).where(
-        F.col("n_entities").between(config.min_entities, config.max_entities))
-    return values.join(keep.select("attribute", "attr_value"), ["attribute", "attr_value"],
-                       "left_semi")
+    """Entity values on values held by ``min_entities``..``max_entities`` entities.
+
+    Hub values go first.  A hub may be on a tenth of all rows, so its holders are spread over
+    ``HUB_SALTS`` join keys; after that no key has more than ``max_entities`` rows.
+    """
+    key = ["attribute", "attr_value"]
+    degree = value_degree(values)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(HUB_SALTS - 1)))
+    hubs = degree.where(F.col("n_entities") > config.max_entities).select(*key, salts.alias("salt"))
+    salted = values.withColumn("salt", F.pmod(F.xxhash64("entity_id"), F.lit(HUB_SALTS)).cast("int"))
+    rest = salted.join(hubs, [*key, "salt"], "left_anti").drop("salt")
+    keep = degree.where(F.col("n_entities").between(config.min_entities, config.max_entities))
+    return rest.join(keep.select(*key), key, "left_semi")
 
 
 def holder_cutoffs(values: DataFrame, config: LinkConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -459,7 +471,7 @@ def link_stages(spine: DataFrame, edges: DataFrame, stop: DataFrame,
         horizon = spine_horizon(spine)
     usable = usable_edges(edges, stop, horizon, config)
     clean = clean_edges(usable)
-    values = entity_values(clean)
+    values = entity_values(usable)
     linkable = linkable_values(values, config)
     spine_d = distinct_spine(spine)
     seeds = edges_as_of(spine_d, linkable)

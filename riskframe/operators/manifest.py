@@ -76,9 +76,9 @@ def override_manifest(manifest: DataFrame, edits: DataFrame) -> tuple[DataFrame,
     """Apply accepted edits (last one per column and field wins); return (manifest, rejected)."""
     accepted, rejected = split_edits(edits)
     fields = [f for f in ("treatment", "role", "encoding") if f in manifest.columns or f != "encoding"]
+    accepted = accepted.withColumn("_turn", F.monotonically_increasing_id())  # keeps the order of the edits
     wide = accepted.groupBy("column").agg(
-        *[F.last(F.when(F.col("field") == f, F.col("value")), ignorenulls=True).alias(f"_e_{f}")
-          for f in fields])
+        *[F.max_by("value", F.when(F.col("field") == f, F.col("_turn"))).alias(f"_e_{f}") for f in fields])
     j = manifest.join(wide, ["column"], "left")
     cols = []
     for c in manifest.columns:

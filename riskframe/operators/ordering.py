@@ -63,8 +63,9 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence[str |
                 continue
             if group_cols:
                 g = pdf[group_cols]
-                change = (g != g.shift(1)).any(axis=1).to_numpy()
-                first_key, last_key = tuple(g.iloc[0]), tuple(g.iloc[-1])
+                before = g.shift(1)
+                change = ((g != before) & ~(g.isna() & before.isna())).any(axis=1).to_numpy()
+                first_key, last_key = (tuple(None if pd.isna(x) else x for x in g.iloc[k]) for k in (0, -1))
             else:
                 change = pd.Series(False, index=pdf.index).to_numpy()
                 first_key = last_key = ()
@@ -84,7 +85,7 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence[str |
             yield pdf
 
     loc = laid.mapInPandas(local, out_schema)
-    totals = loc.groupBy("_pid", *group_cols).agg(
+    totals = laid.groupBy("_pid", *group_cols).agg(
         F.count("*").alias("_tn"),
         *[F.sum(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(f"_tc_{c}") for c in sum_cols])
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,8 +7,10 @@ by side in a single pass) and yields a small result; column lists come from the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -209,29 +211,40 @@ def group_histogram(df: DataFrame, value: str, by: str, bins: int = 10) -> DataF
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair on pairwise-complete rows, in one pass.
+    """Pearson correlation of every ordered pair on pairwise-complete rows.
 
-    Null when either side is constant over those rows or fewer than two rows exist.
+    Null when either side is constant over those rows or fewer than two rows exist.  Each
+    partition adds up small matrices of pairwise counts, sums and products of the values less
+    their means, so the cost per pair is a few vector operations and one row per partition.
     """
     cols = list(columns)
-    vals = {c: present(df, c) for c in cols}
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x, y = vals[a], vals[b]
-            aggs += [F.regr_count(y, x).alias(f"n__{i}_{cols.index(b)}"),
-                     F.regr_sxy(y, x).alias(f"sxy__{i}_{cols.index(b)}"),
-                     F.regr_sxx(y, x).alias(f"sxx__{i}_{cols.index(b)}"),
-                     F.regr_syy(y, x).alias(f"syy__{i}_{cols.index(b)}")]
-    row = df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo_i, hi_j = min(i, j), max(i, j)
-            n, sxy = F.col(f"n__{lo_i}_{hi_j}"), F.col(f"sxy__{lo_i}_{hi_j}")
-            sxx, syy = F.col(f"sxx__{lo_i}_{hi_j}"), F.col(f"syy__{lo_i}_{hi_j}")
-            ok = (n >= 2) & (sxx > 0) & (syy > 0)
-            corr = F.lit(1.0) if i == j else sxy / F.sqrt(sxx * syy)
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    F.when(ok, corr).alias("corr")))
-    return row.select(F.explode(F.array(*entries)).alias("_r")).select("_r.*")
+    values = df.select(*[present(df, c).cast("double").alias(f"v{k}") for k, c in enumerate(cols)])
+    means = values.agg(*[F.coalesce(F.avg(c), F.lit(0.0)) for c in values.columns]).first()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, sums, squares, products = np.zeros((4, len(cols), len(cols)))
+        for batch in batches:
+            x = np.stack([c.cast("double").to_numpy(zero_copy_only=False) for c in batch.columns], axis=1) - means
+            there = (~np.isnan(x)).astype(float)
+            x = np.where(there > 0, x, 0.0)
+            n += there.T @ there
+            sums += x.T @ there
+            squares += (x * x).T @ there
+            products += x.T @ x
+        a, b = np.indices(n.shape).reshape(2, -1)
+        columns = [a.astype(np.int32), b.astype(np.int32), *(m.ravel() for m in (
+            n, sums, sums.T, squares, squares.T, products))]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+    names = ["a", "b", "n", "sx", "sy", "sxx", "syy", "sxy"]
+    schema = "a int, b int, " + ", ".join(f"{c} double" for c in names[2:])
+    total = values.mapInArrow(add_up, schema).groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in names[2:]])
+    n = F.nullif("n", F.lit(0.0))
+    spread_x, spread_y = F.col("sxx") - F.col("sx") ** 2 / n, F.col("syy") - F.col("sy") ** 2 / n
+    # What is left of a constant's squares after rounding does not count as spread.
+    ok = (F.col("n") >= 2) & (spread_x > 1e-12 * F.col("sxx")) & (spread_y > 1e-12 * F.col("syy"))
+    corr = F.when(F.col("a") == F.col("b"), 1.0).otherwise(
+        (F.col("sxy") - F.col("sx") * F.col("sy") / n) / F.sqrt(spread_x * spread_y))
+    names_of = F.array(*[F.lit(c) for c in cols])
+    return total.select(F.get(names_of, "a").alias("col_a"), F.get(names_of, "b").alias("col_b"),
+                        F.when(ok, corr).alias("corr"))

@@ -3,6 +3,8 @@ encoding and text features.  Each takes ``(spark, data_dir)`` and reads ``loan_a
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,9 +76,15 @@ INCOMPLETE_COLUMNS = ["grade", "emp_length", "annual_inc", "dti"]
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str, report: DropReport | None = None) -> DataFrame:
-    """Loan rows complete in grade, emp_length, annual_inc and dti; ``report`` counts the
-    dropped rows when the result is computed."""
+    """Loan rows complete in grade, emp_length, annual_inc and dti.
+
+    ``report`` counts the dropped rows when the result is computed; without one they are counted
+    at once and logged.
+    """
     df = _loans(spark, data_dir).select("app_id", *INCOMPLETE_COLUMNS)
+    if report is None:
+        dropped = df.count() - drop_incomplete_rows(df, INCOMPLETE_COLUMNS).count()
+        logging.getLogger(__name__).warning("%d incomplete loan rows dropped", dropped)
     return drop_incomplete_rows(df, INCOMPLETE_COLUMNS, report)
 
 

@@ -1,6 +1,5 @@
 , clean AS (
-  SELECT entity_id, source_row_id, attribute, attr_value, min(start_ts) AS start_ts
-  FROM usable GROUP BY entity_id, source_row_id, attribute, attr_value
+  SELECT DISTINCT entity_id, attribute, attr_value, start_ts FROM usable
 ),
 deg AS (
   SELECT attribute, attr_value FROM clean GROUP BY attribute, attr_value

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,7 +85,9 @@ def _committed(spark: SparkSession, store: str) -> list:
     commits = os.path.join(store, "_commits")
     try:
         return spark.read.schema(_COMMIT_SCHEMA).parquet(commits).collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 

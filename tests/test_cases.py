@@ -154,3 +154,62 @@ def test_as_of_degree_ignores_future_edges(spark):
     a = L.link_features(sp, e1, None, stop, ["link"], config=cfg).where(F.col("as_of") == t).first()
     b = L.link_features(sp, e2, None, stop, ["link"], config=cfg).where(F.col("as_of") == t).first()
     assert a["link_ct"] == b["link_ct"] == 1
+
+
+def test_ordered_scan_numbers_rows_of_a_null_group(spark):
+    rows = [(None if k % 2 else "a", k, float(k)) for k in range(40)]
+    df = spark.createDataFrame(rows, "g string, k int, x double").repartition(4)
+    got = {(r.g, r.k): (r["rank"], r.cum_x) for r in ordered_scan(df, ["g"], ["k"], ["x"], num_partitions=3).collect()}
+    for group, first in (("a", 0), (None, 1)):
+        ranked = range(first, 40, 2)
+        assert [got[group, k] for k in ranked] == [(n + 1, float(sum(ranked[:n + 1]))) for n in range(20)]
+
+
+def test_correlation_with_nulls_and_constants(spark):
+    import numpy as np
+    import pandas as pd
+
+    from riskframe.operators.profile import correlation_matrix
+
+    random = np.random.default_rng(2)
+    table = pd.DataFrame(random.normal(1e6, 1, (200, 3)), columns=["a", "b", "c"])
+    table["d"] = table["a"] * 2 + random.normal(size=200)
+    table.loc[::7, "b"] = np.nan
+    table["same"] = 0.1
+    table["mostly"] = np.where(table.index % 7 == 0, 5.0, 0.3)  # constant where b is present
+    got = {(r.col_a, r.col_b): r["corr"] for r in correlation_matrix(
+        spark.createDataFrame(table).repartition(3), list(table.columns)).collect()}
+    want = table.corr()
+    assert len(got) == 36 and got["b", "mostly"] is None and got["same", "same"] is None
+    for a in "abcd":
+        for b in "abcd":
+            assert abs(got[a, b] - want.loc[a, b]) < 1e-9
+
+
+def test_late_copy_counts_for_velocity_and_hubs_never_link(spark):
+    first, late, near, end = (dt.datetime(2019, *day) for day in ((1, 1), (6, 1), (6, 10), (12, 1)))
+
+    def edge(entity, row, source, value, start):
+        return (entity, "merchant", source, row, "phone", "business", value, start, None, start)
+
+    rows = [edge(1, 1, "onboarding", "555", first), edge(1, 1, "account_audit", "555", late),
+            edge(2, 2, "onboarding", "555", near)]
+    rows += [edge(k, k, "onboarding", "hub", first) for k in range(1, 1101)]
+    edges = spark.createDataFrame(rows, "entity_id bigint, entity_type string, source string, source_row_id bigint, "
+                                        "attr_type string, attr_subtype string, attr_value string, start_ts timestamp, "
+                                        "end_ts timestamp, modified_ts timestamp")
+    stop = spark.createDataFrame([], "attr_type string, attr_subtype string, attr_value string")
+    spine = spark.createDataFrame([(1, end)], "entity_id bigint, as_of timestamp")
+    pairs = L.link_stages(spine, edges, stop).pairs.collect()
+    assert [(r.linked_id, r.n_shared, r.fast_15) for r in pairs] == [(2, 1, True)]
+
+
+def test_last_edit_wins(spark):
+    from riskframe.operators.manifest import ROLES, override_manifest
+
+    older, newer = list(ROLES)[:2]
+    manifest = spark.createDataFrame([("x", "numeric", "input")], "column string, treatment string, role string")
+    edits = spark.createDataFrame([("x", "role", value) for value in (newer, older, older, newer)],
+                                  "column string, field string, value string")
+    applied, rejected = override_manifest(manifest, edits)
+    assert applied.first().role == newer and rejected.count() == 0
