@@ -4,8 +4,8 @@
 2. Hashes are dealt into groups.  If two sets are similar, they differ in at most ``r`` shingles, so of any
    ``r + 1`` groups at least one has the same content in both.  Each set therefore names the contents of its
    first ``r + 1`` groups that are not empty, and similar sets always meet under one name.
-3. Under each name every set is compared with the least one.  Near copies thus fall into one component
-   without listing their pairs.
+3. Under each name every set is compared with the least one, then with a few others.  Near copies thus fall
+   into one component without listing their pairs.
 4. Where a name still holds several components, the sets' group counts are points in an R-tree.  The overlap of
    two sets is at most the sum of the smaller counts, which skips most pairs; the rest are compared exactly.
 """
@@ -28,6 +28,7 @@ from riskframe.session import cut_lineage
 SHINGLE, PERCENT = 4, 85
 COORDINATES = 64
 LEAF, TILE = 32, 1024
+SCOUTS = 4
 SINGLE = 64
 DEALT = pa.schema({"bucket": pa.int32(), "names": pa.binary(), "nodes": pa.binary(), "hubs": pa.binary()})
 SETS = "doc_id bigint, text_id bigint, n_shingles bigint, node bigint, counts binary, names array<bigint>"
@@ -238,21 +239,34 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, per
     return pairs.mapInArrow(compared, "a bigint, b bigint")
 
 
-def _unsettled(shared: DataFrame, nodes: DataFrame, parts: DataFrame, buckets: int, percent: int) -> DataFrame:
+def _mixed(shared: DataFrame, parts: DataFrame) -> DataFrame:
+    """``name, node, part``: all sets under each name that still holds several components."""
+    own, hubs = parts.toDF("node", "part"), parts.toDF("hub", "hub_part")
+    shared = shared.join(own, "node", "left").join(hubs, "hub", "left").select(
+        "name", "node", F.coalesce("part", "node").alias("part"), "hub", F.coalesce("hub_part", "hub").alias("hub_part"))
+    mixed = shared.where("part != hub_part").select("name").distinct()
+    members = shared.join(mixed, "name", "left_semi")
+    return members.select("name", "node", "part").union(members.select("name", "hub", "hub_part")).distinct()
+
+
+def _scouted(members: DataFrame) -> DataFrame:
+    """Pairs of each set with a few others under its name, the same ones for the whole name.
+
+    In a large group of near copies nearly every set is similar to one of them.
+    """
+    picked = [F.min_by(F.struct("node", "part"), F.xxhash64(F.lit(turn), "node")) for turn in range(SCOUTS)]
+    scouts = members.groupBy("name").agg(F.array(*picked).alias("scouts"))
+    pairs = members.join(scouts, "name").select("node", "part", F.explode("scouts").alias("other"))
+    return pairs.where("part != other.part").select(
+        F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+
+
+def _unsettled(members: DataFrame, nodes: DataFrame, buckets: int, percent: int) -> DataFrame:
     """Pairs of different components that meet under a name and whose count vectors are close.
 
     A name with many sets is cut into tiles, and each pair of tiles is a group of its own.  Many small groups
     share a bucket.
     """
-    of = parts.toDF("node", "part")
-    label = F.coalesce("part", "node")
-    shared = shared.join(of, "node", "left").select("name", "node", "hub", label.alias("part"))
-    hubs = of.toDF("hub", "hub_part")
-    shared = shared.join(hubs, "hub", "left").select("name", "node", "part", "hub",
-                                                     F.coalesce("hub_part", "hub").alias("hub_part"))
-    mixed = shared.where("part != hub_part").select("name").distinct()
-    members = shared.join(mixed, "name", "left_semi")
-    members = members.select("name", "node", "part").union(members.select("name", "hub", "hub_part")).distinct()
     tiles = members.groupBy("name").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     members = members.join(tiles, "name").join(nodes.select("node", "counts"), "node")
     own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
@@ -287,10 +301,13 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
         F.min(F.struct("doc_id", "text_id", "counts")).alias("least")).select("node", "least.*")
     buckets = bucket_count(docs)
     shared = cut_lineage(shared_names(profiles, buckets))
-    links = shared.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links = cut_lineage(verified(links, nodes, docs, size, percent))
-    parts = connected_components(links)
-    more = verified(_unsettled(shared, nodes, parts, 4 * buckets, percent), nodes, docs, size, percent)
+    links = shared.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    parts = connected_components(cut_lineage(verified(links, nodes, docs, size, percent)))
+    tried = cut_lineage(_scouted(_mixed(shared, parts)))
+    found = verified(tried, nodes, docs, size, percent)
+    parts = connected_components(parts.toDF("a", "b").union(found))
+    rest = _unsettled(_mixed(shared, parts), nodes, 4 * buckets, percent).join(tried.union(links), ["a", "b"], "left_anti")
+    more = verified(rest, nodes, docs, size, percent)
     parts = connected_components(parts.toDF("a", "b").union(more))
     rows = profiles.select("doc_id", "n_shingles", "node").join(parts, "node", "left").select(
         "doc_id", "n_shingles", "node", F.coalesce("component", "node").alias("part"))
