@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of the longest path.  Nulls and self-links are ignored, repeated edges count once.
     Only aggregates and joins are used, so a node with very many links never sits in one task.
     """
-    edges = edges.select("a", "b").where("a != b").distinct()
+    edges = cut_lineage(edges.select("a", "b").where("a != b").distinct())
     seen = None
     while True:
         edges = cut_lineage(_stars(_stars(edges, larger=True), larger=False))

@@ -302,7 +302,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     buckets = bucket_count(docs)
     shared = cut_lineage(shared_names(profiles, buckets))
     links = shared.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    parts = connected_components(cut_lineage(verified(links, nodes, docs, size, percent)))
+    parts = connected_components(verified(links, nodes, docs, size, percent))
     tried = cut_lineage(_scouted(_mixed(shared, parts)))
     found = verified(tried, nodes, docs, size, percent)
     parts = connected_components(parts.toDF("a", "b").union(found))
