@@ -10,12 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.operators import encode as E
+from riskframe.operators.ordering import ordered_scan
 from riskframe.operators.profile import column_profile, missing_profile
+from riskframe.operators.text import tfidf
+from riskframe.session import cut_lineage
 
 TREATMENTS = ("numeric", "categorical", "text", "ignore")
 ROLES = ("predictor", "identifier", "ignore", "regression", "binary", "multiclass")
@@ -123,59 +126,64 @@ def eligible_predictors(df: DataFrame, manifest: DataFrame, max_missing: float =
 
 @dataclass
 class Design:
-    """A wide design matrix plus the lineage of each feature to its source column."""
-    frame: DataFrame
-    features: list[str]
-    lineage: list[tuple[str, str]]
-    levels: dict
-
-
-def build_design(df: DataFrame, key: str, numeric: Sequence[str], categorical: Sequence[str],
-                 levels: dict | None = None) -> Design:
-    """Complete rows, numeric columns as they are and one indicator per categorical level."""
-    cols = list(numeric) + list(categorical)
-    rows = df.na.drop(how="any", subset=cols)
-    levels = levels if levels is not None else E.fit_levels(rows, list(categorical))
-    feats, lineage, exprs = [], [], []
-    for c in numeric:
-        name = c
-        exprs.append(F.col(c).cast("double").alias(name))
-        feats.append(name)
-        lineage.append((name, c))
-    for c in categorical:
-        for v in levels[c]:
-            name = f"{c}_{v}"
-            exprs.append((F.col(c) == F.lit(v)).cast("double").alias(name))
-            feats.append(name)
-            lineage.append((name, c))
-    return Design(rows.select(key, *exprs), feats, lineage, levels)
-
-
-def drop_constant_features(design: Design) -> Design:
-    """Remove features that are constant over the design rows (one aggregate pass)."""
-    f = design.frame
-    row = f.agg(*[(F.max(F.col(f"`{c}`")) > F.min(F.col(f"`{c}`"))).alias(f"v{i}")
-                  for i, c in enumerate(design.features)]).first()
-    keep = [c for i, c in enumerate(design.features) if row[f"v{i}"]]
-    lineage = [(a, b) for a, b in design.lineage if a in keep]
-    key_cols = [c for c in f.columns if c not in design.features]
-    return Design(f.select(*key_cols, *[F.col(f"`{c}`") for c in keep]), keep, lineage, design.levels)
-
-
-def scale_design(design: Design, fit_on: DataFrame | None = None) -> Design:
-    """Min-max scale every feature to [0, 1] with statistics of ``fit_on`` (default: all rows)."""
-    stats = E.fit_min_max(fit_on if fit_on is not None else design.frame, design.features)
-    out = design.frame.withColumns({c: E.min_max_expr(design.frame, c, stats) for c in design.features})
-    return Design(out, design.features, design.lineage, design.levels)
-
-
-def lineage_frame(spark: SparkSession, design: Design) -> DataFrame:
-    return spark.createDataFrame(design.lineage, "feature string, source_column string")
+    """A sparse design matrix.
+
+    ``rows``: key, label and ``part``; ``features``: index, feature, source_column, one row per feature;
+    ``entries``: key, index, value of every cell that is not 0.
+    """
+    rows: DataFrame
+    features: DataFrame
+    entries: DataFrame
+
+
+def build_design(rows: DataFrame, key: str, numeric: Sequence[str], categorical: Sequence[str],
+                 text: Sequence[str] = ()) -> Design:
+    """Encode complete ``rows`` (unique ``key``, ``label``, ``part`` and the given columns) in [0, 1].
+
+    A numeric column is one feature, a level of a categorical column or a term of a text column one each.
+    Features and their ranges are learned where ``part`` is 'train': a feature that is constant there is left
+    out, and values of other rows beyond the range are clipped to it.  Levels stay in a table, however many.
+    """
+    def cell(source: str, level: Column | None, value: Column) -> Column:
+        feature = F.lit(source) if level is None else F.concat(F.lit(f"{source}_"), level)
+        return F.struct(F.lit(source).alias("source_column"), feature.alias("feature"), value.alias("value"))
+
+    cells = F.array(*[cell(c, None, F.col(f"`{c}`").cast("double")) for c in numeric],
+                    *[cell(c, F.col(f"`{c}`").cast("string"), F.lit(1.0)) for c in categorical])
+    found = rows.select(key, "part", F.inline(cells)) if numeric or categorical else None
+    for c in text:
+        terms = tfidf(rows, key, c).join(rows.select(key, "part"), key)
+        terms = terms.select(key, "part", F.inline(F.array(cell(c, F.col("term"), F.col("weight")))))
+        found = terms if found is None else found.unionByName(terms)
+
+    n = rows.where("part = 'train'").count()
+    ranges = found.where("part = 'train'").groupBy("source_column", "feature").agg(
+        F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+    whole = F.col("n") == n  # rows without an entry hold 0
+    ranges = ranges.select("source_column", "feature", F.when(whole, F.col("low")).otherwise(F.least("low", F.lit(0.0))).alias("low"),
+                           F.when(whole, F.col("high")).otherwise(F.greatest("high", F.lit(0.0))).alias("high"))
+    features = cut_lineage(ordered_scan(ranges.where("low < high"), [], ["source_column", "feature"]))
+    features = features.withColumn("index", (F.col("rank") - 1).cast("int"))
+    scaled = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
+    entries = found.join(features, ["source_column", "feature"]).select(
+        key, "index", F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0)).alias("value")).where("value > 0")
+    return Design(rows.select(key, "label", "part"), features.select("index", "feature", "source_column"), entries)
+
+
+def write_vectors(design: Design, key: str, path: str) -> DataFrame:
+    """The rows with all their features as one sparse vector column, written to ``path`` and read back."""
+    size = design.features.count()
+    cells = design.entries.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("index", "value"))).alias("cells"))
+    rows = design.rows.join(cells, key, "left")
+    cells = F.coalesce("cells", F.array().cast("array<struct<index:int,value:double>>"))
+    # These are the stored fields of a vector, type 0 being sparse, so they can be read back as one.
+    vector = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"),
+                      cells["index"].alias("indices"), cells["value"].alias("values"))
+    rows.select(key, "label", "part", vector.alias("features")).write.parquet(path)
+    schema = T.StructType([*design.rows.schema.fields, T.StructField("features", VectorUDT())])
+    return design.rows.sparkSession.read.schema(schema).parquet(path)
 
 
 def design_long(design: Design, key: str) -> DataFrame:
-    """Sparse long form: one row per (key, feature) with a non-zero value."""
-    arr = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").alias("value"))
-                    for c in design.features])
-    long = design.frame.select(key, F.explode(arr).alias("_f")).select(key, "_f.feature", "_f.value")
-    return long.where(F.col("value") != 0)
+    """One row per cell that is not 0: key, feature, source_column, value."""
+    return design.entries.join(design.features, "index").select(key, "feature", "source_column", "value")

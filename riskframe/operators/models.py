@@ -45,9 +45,9 @@ def boosted_regressor(seed: int = SEED, **kw) -> GBTRegressor:
     return GBTRegressor(seed=seed, labelCol="label", **kw)
 
 
-def fit(estimator, train: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Fit ``estimator`` after assembling ``features`` into a vector."""
-    return Pipeline(stages=[assembler(features), estimator]).fit(train)
+def fit(estimator, train: DataFrame, features: Sequence[str] = ()) -> PipelineModel:
+    """Fit ``estimator`` after assembling ``features``, if any are named, into the vector ``features``."""
+    return Pipeline(stages=[*([assembler(features)] if features else []), estimator]).fit(train)
 
 
 def class_scores(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -58,6 +58,12 @@ def class_scores(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> Da
                       F.col("prediction").cast("int").alias("prediction"))
 
 
+def accuracy_report(model: PipelineModel, df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows and the share of them whose class is predicted, for any number of classes."""
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    return model.transform(df).groupBy(*by).agg(F.count("*").alias("n_rows"), F.avg(right).alias("accuracy"))
+
+
 def classifier_report(scored: DataFrame, by: Sequence[str], label: str = "label") -> DataFrame:
     """Rows, accuracy, AUC of the hard prediction and AUC of the class-1 probability."""
     by = list(by)
@@ -78,10 +84,11 @@ def regressor_report(model: PipelineModel, df: DataFrame, by: Sequence[str]) ->
     return M.regression_metrics(scored, by, "label", "prediction")
 
 
-def importances(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float]]:
-    """Impurity importance per feature from the last (tree ensemble) stage."""
-    imp = model.stages[-1].featureImportances.toArray()
-    return [(f, float(v)) for f, v in zip(features, imp)]
+def importances(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """``features`` (with ``index``) and the impurity importance of each from the last (tree ensemble) stage."""
+    values = [(k, float(v)) for k, v in enumerate(model.stages[-1].featureImportances.toArray())]
+    table = features.sparkSession.createDataFrame(values, "index int, importance double")
+    return features.join(table, "index").select("feature", "source_column", "importance")
 
 
 def logistic(reg: float = 0.0, **kw) -> LogisticRegression:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import manifest as MF
 from riskframe.operators import models as MD
 from riskframe.operators import sampling as R
+from riskframe.operators.encode import label_encode
 from riskframe.operators.manifest import Edit
 from riskframe.operators.profile import missing_profile
 from riskframe.session import cut_lineage, job_dir
@@ -25,6 +26,8 @@ KEY = "app_id"
 # Edits a user makes to the inferred loan manifest before screening.
 SCREENING_EDITS = (Edit("bad_loan", "role", "binary"), Edit("loan_status", "role", "ignore"),
                    Edit("loss_amount", "role", "ignore"), Edit("app_id", "role", "identifier"))
+# Edits that let the words of the loan description take part.
+TEXT_EDITS = (Edit("loan_desc", "treatment", "text"), Edit("loan_desc", "role", "predictor"))
 # A second set of edits, one of them outside the allowed values.
 REVIEW_EDITS = (Edit("bad_loan", "role", "binary"), Edit("loan_desc", "role", "predictor"),
                 Edit("app_id", "role", "identifier"), Edit("emp_title", "treatment", "bogus"))
@@ -109,53 +112,54 @@ def manifest_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_manifest(spark, path)
 
 
-def _eligible_lists(spark, df, manifest) -> tuple[list[str], list[str]]:
-    el = MF.eligible_predictors(df, manifest).collect()
-    order = {c: i for i, c in enumerate(df.columns)}
-    el = sorted(el, key=lambda r: order[r["column"]])
-    return ([r["column"] for r in el if r["treatment"] == "numeric"],
-            [r["column"] for r in el if r["treatment"] == "categorical"])
+def _predictors(df: DataFrame, manifest: DataFrame) -> dict[str, list[str]]:
+    """Names of the numeric and categorical eligible predictors and of the text columns made predictors."""
+    eligible = MF.eligible_predictors(df, manifest).select("column", "treatment")
+    text = manifest.where("role = 'predictor' and treatment = 'text'").select("column", "treatment")
+    treatments = {r["column"]: r["treatment"] for r in eligible.union(text).collect()}
+    return {kind: [c for c in df.columns if treatments.get(c) == kind] for kind in ("numeric", "categorical", "text")}
 
 
-def model_design(spark: SparkSession, df: DataFrame, label: str, manifest: DataFrame | None = None):
-    """Design rows with ``label`` and ``part`` (holdout split of app_id), scaled on train."""
+def loan_design(spark: SparkSession, df: DataFrame, label: str, role: str, manifest: DataFrame) -> MF.Design:
+    """The sparse design of the complete loan rows with ``label`` and ``part`` (holdout split of app_id).
+
+    Repeated rows count once.  A class label becomes its number in sorted order, so it may be text.
+    """
+    names = _predictors(df, manifest)
+    needed = [*names["numeric"], *names["categorical"]]
+    rows = df.select(KEY, F.col(label).alias("label"), *needed, *names["text"])
+    rows = rows.na.drop(how="any", subset=[KEY, "label", *needed]).dropDuplicates([KEY])
+    if role != "regression":
+        rows = label_encode(rows, "label", "code").drop("label").withColumnRenamed("code", "label")
+    rows = cut_lineage(rows.withColumn("label", F.col("label").cast("double")))
+    parts = R.holdout_split(rows.select(KEY), KEY, 0.25)
+    return MF.build_design(cut_lineage(rows.join(parts, KEY)), KEY, **names)
+
+
+def model_rows(spark: SparkSession, df: DataFrame, label: str, role: str,
+               manifest: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows with a feature vector for model fits, and the table of features."""
     manifest = manifest if manifest is not None else edited(spark, df, SCREENING_EDITS)[0]
-    numeric, categorical = _eligible_lists(spark, df, manifest)
-    unique = df.dropDuplicates([KEY])
-    design = MF.build_design(unique.select(KEY, label, *numeric, *categorical), KEY, numeric, categorical)
-    frame = design.frame.join(unique.select(KEY, F.col(label).cast("double").alias("label")), [KEY])
-    frame = R.holdout_split(frame, KEY, 0.25)
-    design = MF.Design(frame, design.features, design.lineage, design.levels)
-    design = MF.drop_constant_features(design)
-    train = design.frame.where(F.col("part") == "train")
-    scaled = MF.scale_design(design, fit_on=train)
-    # Model fits make many passes; materialise the design rows once in the shared folder.
-    return MF.Design(cut_lineage(scaled.frame), scaled.features, scaled.lineage, scaled.levels)
+    design = loan_design(spark, df, label, role, manifest)
+    return MF.write_vectors(design, KEY, job_dir(spark, "loan_vectors")), design.features
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sparse long design matrix (app_id, feature, source_column, value) of the eligible
-    predictors of the complete loan rows."""
-    d = model_design(spark, _loans(spark, data_dir), "bad_loan")
-    lin = MF.lineage_frame(spark, d)
-    return MF.design_long(d, KEY).join(F.broadcast(lin), ["feature"]).select(
-        KEY, "feature", "source_column", "value")
+    """Sparse long design matrix (app_id, feature, source_column, value) of the complete loan rows: eligible
+    predictors and the terms of the loan description."""
+    df = _loans(spark, data_dir)
+    manifest, _ = edited(spark, df, SCREENING_EDITS + TEXT_EDITS)
+    return MF.design_long(loan_design(spark, df, "bad_loan", "binary", manifest), KEY)
 
 
-def _forest_importances(spark: SparkSession, df: DataFrame):
-    d = model_design(spark, df, "bad_loan")
-    train = d.frame.where(F.col("part") == "train")
-    model = MD.fit(MD.forest_classifier(70, 2), train, d.features)
-    imp = MD.importances(model, d.features)
-    src = dict(d.lineage)
-    rows = [(f, src[f], v) for f, v in imp]
-    return d, model, spark.createDataFrame(rows, "feature string, source_column string, importance double")
+def _forest_importances(spark: SparkSession, df: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
+    rows, features = model_rows(spark, df, "bad_loan", "binary", manifest)
+    return MD.importances(MD.fit(MD.forest_classifier(70, 2), rows.where("part = 'train'")), features)
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each encoded loan feature from a 70-tree depth-2 forest."""
-    _, _, imp = _forest_importances(spark, _loans(spark, data_dir))
-    return imp.orderBy(F.col("importance").desc(), "feature")
+    return _forest_importances(spark, _loans(spark, data_dir)).orderBy(F.col("importance").desc(), "feature")
 
 
 def rollup(imp: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -169,8 +173,7 @@ def rollup_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances rolled up to the eligible source columns."""
     df = _loans(spark, data_dir)
     m, _ = edited(spark, df, SCREENING_EDITS)
-    _, _, imp = _forest_importances(spark, df)
-    return rollup(imp, m)
+    return rollup(_forest_importances(spark, df, m), m)
 
 
 def screen(spark: SparkSession, df: DataFrame, edits, root: str) -> DataFrame:
@@ -184,19 +187,19 @@ def screen(spark: SparkSession, df: DataFrame, edits, root: str) -> DataFrame:
     manifest = load_manifest(spark, os.path.join(root, "manifest"))
     label_row = manifest.where(F.col("role").isin(*MF.LABEL_ROLES)).first()
     label, role = label_row["column"], label_row["role"]
-    d = model_design(spark, df, label, manifest)
-    train = d.frame.where(F.col("part") == "train")
-    est = MD.forest_classifier(70, 2) if role in ("binary", "multiclass") else MD.forest_regressor()
-    model = MD.fit(est, train, d.features)
+    rows, features = model_rows(spark, df, label, role, manifest)
+    model = MD.fit(MD.forest_regressor() if role == "regression" else MD.forest_classifier(70, 2),
+                   rows.where("part = 'train'"))
     model.write().save(os.path.join(root, "model"))
-    if role in ("binary", "multiclass"):
-        test = d.frame.where(F.col("part") == "test")
+    test = rows.where("part = 'test'")
+    if role == "binary":
         report = MD.classifier_report(MD.class_scores(model, test, ["part", "label"]), ["part"])
-        report.withColumnRenamed("part", "eval_set").write.json(os.path.join(root, "report"))
-    src = dict(d.lineage)
-    imp = spark.createDataFrame([(f, src[f], v) for f, v in MD.importances(model, d.features)],
-                                "feature string, source_column string, importance double")
-    rolled = rollup(imp, manifest)
+    elif role == "multiclass":
+        report = MD.accuracy_report(model, test, ["part"])
+    else:
+        report = MD.regressor_report(model, test, ["part"])
+    report.withColumnRenamed("part", "eval_set").write.json(os.path.join(root, "report"))
+    rolled = rollup(MD.importances(model, features), manifest)
     miss = missing_profile(df).select("column", "missing_rate")
     enc = (F.when((F.col("treatment") == "categorical") & (F.col("role") == "predictor"),
                   F.when(F.col("n_distinct") > MF.GROUP_MIN_LEVELS, "group by risk/size").otherwise("binarize")))
@@ -214,18 +217,16 @@ def screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """70-tree depth-2 forest on the default flag: accuracy and AUCs on train and test."""
-    d = model_design(spark, _loans(spark, data_dir), "bad_loan")
-    train = d.frame.where(F.col("part") == "train")
-    model = MD.fit(MD.forest_classifier(70, 2), train, d.features)
-    scored = MD.class_scores(model, d.frame, ["part", "label"])
-    return MD.classifier_report(scored, ["part"]).withColumnRenamed("part", "eval_set")
+    rows, _ = model_rows(spark, _loans(spark, data_dir), "bad_loan", "binary")
+    model = MD.fit(MD.forest_classifier(70, 2), rows.where("part = 'train'"))
+    return MD.classifier_report(MD.class_scores(model, rows, ["part", "label"]), ["part"]) \
+        .withColumnRenamed("part", "eval_set")
 
 
 def _regression(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
-    d = model_design(spark, _loans(spark, data_dir), "loss_amount")
-    train = d.frame.where(F.col("part") == "train")
-    model = MD.fit(estimator, train, d.features)
-    return MD.regressor_report(model, d.frame, ["part"]).withColumnRenamed("part", "eval_set")
+    rows, _ = model_rows(spark, _loans(spark, data_dir), "loss_amount", "regression")
+    model = MD.fit(estimator, rows.where("part = 'train'"))
+    return MD.regressor_report(model, rows, ["part"]).withColumnRenamed("part", "eval_set")
 
 
 def fit_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
