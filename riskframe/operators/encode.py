@@ -11,26 +11,17 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.profile import present
 
-MAX_LEVELS = 10000
 
+def one_hot_long(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row per input row, column and level: ``value`` 1 when the row has that level.
 
-def fit_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
-    """Sorted distinct non-null values per column; refuses columns with too many levels."""
-    out = {}
-    for c in columns:
-        vals = df.where(F.col(c).isNotNull()).select(c).distinct().limit(max_levels + 1).collect()
-        if len(vals) > max_levels:
-            raise ValueError(f"{c} has more than {max_levels} levels; encode it as text instead")
-        out[c] = sorted(r[0] for r in vals)
-    return out
-
-
-def one_hot_long(df: DataFrame, key: str, levels: dict[str, list]) -> DataFrame:
-    """One row per input row, column and level: ``value`` 1 when the row has that level."""
+    The levels are the distinct non-null values; a null has none of them.
+    """
     parts = []
-    for c, lv in levels.items():
-        arr = F.array(*[F.lit(v) for v in lv]) if lv else F.array().cast("array<string>")
-        parts.append(df.select(key, F.col(c).alias("_v"), F.explode(arr).alias("level"))
+    for c in columns:
+        levels = df.select(F.array_sort(F.collect_set(c))).scalar()
+        rows = df.select(key, F.col(c).alias("_v"), levels.alias("_levels"))
+        parts.append(rows.select(key, "_v", F.explode("_levels").alias("level"))
                      .select(key, F.lit(c).alias("column"), "level",
                              F.concat(F.lit(c + "_"), F.col("level").cast("string")).alias("feature"),
                              F.coalesce((F.col("_v") == F.col("level")).cast("int"), F.lit(0)).alias("value")))
@@ -40,16 +31,6 @@ def one_hot_long(df: DataFrame, key: str, levels: dict[str, list]) -> DataFrame:
     return out
 
 
-def one_hot_wide(df: DataFrame, levels: dict[str, list], drop_first: bool = False) -> DataFrame:
-    """Replace each column by ``<column>_<level>`` 0/1 columns (null gives all zeros)."""
-    cols = []
-    for c, lv in levels.items():
-        use = lv[1:] if drop_first else lv
-        cols += [F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0)).alias(f"{c}_{v}") for v in use]
-    rest = [F.col(f"`{c}`") for c in df.columns if c not in levels]
-    return df.select(*rest, *cols)
-
-
 def label_codes(df: DataFrame, column: str) -> DataFrame:
     """(value, code) with codes 0..k-1 in code-point order of the distinct non-null values.
 

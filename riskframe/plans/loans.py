@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -233,26 +233,43 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.correlation_matrix(df, P.numeric_columns(df, exclude=["app_id"]))
 
 
+def _measures(df: DataFrame, section: str, column: Column, level: Column, **values: Column) -> DataFrame:
+    """One row per measure: section, column, level, measure, value."""
+    cells = [F.struct(F.lit(name).alias("measure"), v.cast("double").alias("value")) for name, v in values.items()]
+    return df.select(F.lit(section).alias("section"), column.alias("column"), level.alias("level"),
+                     F.inline(F.array(*cells)))
+
+
 def explore_loans(spark: SparkSession, data_dir: str, label: str = "bad_loan") -> DataFrame:
-    """The exploration flow: clean strings, parse the amount, then rank numeric drivers of
-    the label by absolute pairwise-complete correlation, with each driver's missing rate."""
-    raw = _loans(spark, data_dir)
-    df = clean_string_columns(raw).withColumn("loan_amount", S.parse_number(F.col("loan_amount")))
-    numeric = P.numeric_columns(df, exclude=["app_id", label])
-    corr = P.correlation_matrix(df, [label] + numeric).where(
+    """The exploration report: section, column, level, measure, value.
+
+    Strings are cleaned and the amount parsed first.  ``profile`` has the type (as level), distinct count and
+    missing rate of each column, ``crosstab`` the home ownership shares of each grade, ``bins`` the size and label
+    rate of each class of credit limit, ``drivers`` the numeric columns ranked by their correlation with the label.
+    """
+    df = clean_string_columns(_loans(spark, data_dir)).withColumn("loan_amount", S.parse_number(F.col("loan_amount")))
+    profile = P.column_profile(df).join(P.missing_profile(df), "column")
+    shares = P.crosstab_rates(P.crosstab_margins(df, "grade", "home_ownership"), "grade", "home_ownership")
+    bins = df.groupBy(S.label_bins(F.col("total_rev_hi_lim")).alias("bin")).agg(
+        F.count("*").alias("n"), F.avg(label).alias("rate"))
+    corr = P.correlation_matrix(df, [label, *P.numeric_columns(df, exclude=["app_id", label])]).where(
         (F.col("col_a") == label) & (F.col("col_b") != label))
-    miss = P.missing_profile(df.select(*numeric))
-    out = corr.join(miss, corr.col_b == miss.column).select(
-        F.col("col_b").alias("column"), F.col("corr"), "missing_rate")
-    return out.select("column", "corr", "missing_rate", F.row_number().over(
-        Window.orderBy(F.abs(F.col("corr")).desc_nulls_last(), F.col("column"))).cast("int").alias("rank"))
+    rank = F.row_number().over(Window.orderBy(F.abs("corr").desc_nulls_last(), "col_b"))  # one row per column
+    none = F.lit(None).cast("string")
+    parts = [
+        _measures(profile, "profile", F.col("column"), F.col("dtype"),
+                  n_distinct=F.col("n_distinct"), missing_rate=F.col("missing_rate")),
+        _measures(shares, "crosstab", F.concat_ws("=", F.lit("grade"), "grade"), F.col("home_ownership"), share=F.col("rate")),
+        _measures(bins, "bins", F.lit("total_rev_hi_lim"), F.col("bin"), n=F.col("n"), label_rate=F.col("rate")),
+        _measures(corr.withColumn("rank", rank), "drivers", F.col("col_b"), none, corr=F.col("corr"), rank=F.col("rank")),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator rows for each level of grade and home ownership."""
     df = _loans(spark, data_dir)
-    levels = E.fit_levels(df, ["grade", "home_ownership"])
-    return E.one_hot_long(df, "app_id", levels)
+    return E.one_hot_long(df, "app_id", ["grade", "home_ownership"])
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,3 +76,19 @@ def test_resampled_regressions(spark):
     apart = df.selectExpr("k", "x", "int(x > 0) as y")
     assert {(f.intercept, f.coef) for f in bootstrap_logistic(apart, "k", "x", "y", 5).collect()} == {(None, None)}
     assert bootstrap_logistic(df.limit(0), "k", "x", "y", 3).count() == 3
+
+
+def test_exploration_report(spark, sf001):
+    from riskframe.plans.loans import explore_loans
+
+    rows = explore_loans(spark, sf001).collect()
+    part = {name: [r for r in rows if r.section == name] for name in ("profile", "crosstab", "bins", "drivers")}
+    columns = {r.column: r.level for r in part["profile"]}
+    assert columns["loan_amount"] == "double" and columns["grade"] == "string"
+    for grade in {r.column for r in part["crosstab"]}:
+        assert abs(sum(r.value for r in part["crosstab"] if r.column == grade and r.level != "All") - 1) < 1e-9
+    loans = read_table(spark, sf001, "loan_apps").count()
+    assert sum(r.value for r in part["bins"] if r.measure == "n") == loans
+    ranked = sorted((r.value, r.column) for r in part["drivers"] if r.measure == "rank")
+    size = {r.column: abs(r.value or 0) for r in part["drivers"] if r.measure == "corr"}
+    assert [size[c] for _, c in ranked] == sorted(size.values(), reverse=True)
