@@ -26,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares most of its shingles."""
-    return jaccard.one_of_each(docs)
+    """One document of each group whose sets of five-word shingles have a Jaccard similarity of at least 0.8."""
+    return jaccard.one_of_each(docs, size=5, percent=80)
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from riskframe.llm import contamination, jaccard, markov, mixing, personal, repeats, sharding, tokens, toxicity
 
 SCHEMA = "doc_id bigint, text string, source string, score string"
@@ -67,6 +68,16 @@ def test_similar_documents(docs, rows):
     assert {r.doc_id for r in kept.collect()} - {None} == {m for _, _, m in expected}
 
 
+def test_pipeline_drops_near_copies(spark):
+    """Of 500 words, 40 in one stretch or 11 scattered ones differ from the first text; 60 in one stretch are too many."""
+    whole = [f"w{k}" for k in range(500)]
+    changes = [[], range(200, 240), range(20, 500, 45), range(200, 260)]
+    rows = [(n, " ".join(f"new{n}_{k}" if k in changed else word for k, word in enumerate(whole)))
+            for n, changed in enumerate(changes)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 3}
+
+
 def test_every_close_pair_shares_a_name():
     random_state = np.random.default_rng(3)
     for size in (1, 2, 6, 7, 13, 40, 64, 90, 400, 3000):
