@@ -22,31 +22,40 @@ from riskframe.llm.words import Words, mix, text_slices
 from riskframe.session import cut_lineage
 
 STATES = 8
-COMMON, TAILS = 20_000, 1024
-SAMPLE_DOCS = 2_000
-SAMPLE_ROUNDS, FULL_ROUNDS = 12, 1
+#: The most frequent words are classes of their own: this share of the vocabulary, and at least so many.
+COMMON_SHARE, COMMON = 0.05, 20_000
+TAILS = 1024
+SAMPLE_DOCS, SAMPLE_ROUNDS = 2_000, 12
+#: Training ends when a round adds less than this to the mean log likelihood of a token.
+SETTLED = 1e-3
 SEQUENCE, CHUNK = 512, 500_000
 ADDED = 0.1
 PRIOR = 200.0
 WORD_BUCKET_BYTES = 64 << 20
+CELLS = 1 << 14
 
 
-def encode(texts: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per token its class and a 64-bit word code, and the offsets of the texts; every text gets an end.
+def word_codes(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit code for each word, and the number of its ending, which the code carries."""
+    if not len(distinct):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    ending = pc.utf8_slice_codeunits(distinct, -3).to_numpy(zero_copy_only=False)
+    tail = mix(pd.util.hash_array(ending, categorize=False)) % np.uint64(TAILS)
+    codes = pd.util.hash_array(distinct.to_numpy(zero_copy_only=False), categorize=False)
+    return codes & ~np.uint64(TAILS - 1) | tail, tail.astype(np.int64)
 
-    Classes are: the common words, then ``TAILS`` endings, then the end.  A word code carries its ending.
+
+def encode(texts: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per token its class and word code, and the offsets of the texts; every text gets an end.
+
+    Classes are: the common words, given by their sorted codes, then ``TAILS`` endings, then the end.
     """
     words = Words(texts, lower=True)
-    distinct = words.distinct
-    if len(distinct):
-        place = pc.fill_null(pc.index_in(distinct, value_set=common), -1).to_numpy(zero_copy_only=False)
-        ending = pc.utf8_slice_codeunits(distinct, -3).to_numpy(zero_copy_only=False)
-        tail = mix(pd.util.hash_array(ending, categorize=False)) % np.uint64(TAILS)
-        codes = pd.util.hash_array(distinct.to_numpy(zero_copy_only=False), categorize=False)
-        codes = codes & ~np.uint64(TAILS - 1) | tail
-        classes = np.where(place >= 0, place, len(common) + tail.astype(np.int64)).astype(np.int32)
-    else:
-        codes, classes = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+    codes, tail = word_codes(words.distinct)
+    place = np.searchsorted(common, codes)
+    own = place < len(common)
+    own[own] = common[place[own]] == codes[own]
+    classes = np.where(own, place, len(common) + tail).astype(np.int32)
     ends = words.offsets[1:]
     classes = np.insert(classes[words.index], ends, len(common) + TAILS)
     return classes, np.insert(codes[words.index], ends, 0), words.offsets + np.arange(len(words.offsets))
@@ -83,6 +92,10 @@ class Chain:
 
     def expected(self, classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected numbers of starts, transitions and emissions in some sequences."""
+        return self.evaluated(classes, offsets)[1:]
+
+    def evaluated(self, classes: np.ndarray, offsets: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """The sum of what ``forward`` gives for some sequences, and their expected numbers."""
         sizes = np.diff(offsets)
         order = np.argsort(-sizes, kind="stable")
         first = offsets[:-1][order]
@@ -108,7 +121,8 @@ class Chain:
             seen[at] *= back
             later = back * self.ratios[classes[at]] / scales[step][:, None]
         emitted = np.stack([np.bincount(classes, seen[:, k], len(self.ratios)) for k in range(states)])
-        return seen[offsets[:-1]].sum(axis=0), moves * self.moves, emitted
+        total = float(sum(np.log(scale).sum() for scale in scales))
+        return total, seen[offsets[:-1]].sum(axis=0), moves * self.moves, emitted
 
     @classmethod
     def fitted(cls, starts: np.ndarray, moves: np.ndarray, emitted: np.ndarray, share: np.ndarray) -> Chain:
@@ -128,53 +142,119 @@ def class_shares(counts: np.ndarray) -> np.ndarray:
     return (counts + ADDED) / (counts + ADDED).sum()
 
 
-def first_chain(texts: pa.Array, common: pa.Array, states: int, seed: int = 42) -> Chain:
-    """Baum-Welch from a random start on a bounded sample of texts."""
+def common_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted codes of the common words, and exact counts of all classes, from all rows.
+
+    Words are dealt to buckets by their code and counted there.  A small table of how many words have which count
+    gives the least count of a common word; words with equal counts are treated alike.
+    """
+    buckets = np.uint64(bucket_count(docs, bucket_bytes=WORD_BUCKET_BYTES))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch):
+                words = Words(rows["text"], lower=True)
+                codes, _ = word_codes(words.distinct)
+                counts = np.bincount(words.index, minlength=len(codes)).astype(np.int64)
+                sent = list(by_bucket((mix(codes) % buckets).astype(np.int32), codes, counts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([b for b, _ in sent], pa.int32()),
+                     *[pa.array([pack(c[k]) for _, c in sent], pa.binary()) for k in range(2)]],
+                    names=["bucket", "codes", "counts"])
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        codes, place = np.unique(unpack_all(bucket["codes"], np.uint64), return_inverse=True)
+        counts = np.bincount(place, unpack_all(bucket["counts"], np.int64), len(codes)).astype(np.int64)
+        return pa.table({"codes": pa.array([pack(codes)], pa.binary()), "counts": pa.array([pack(counts)], pa.binary())})
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, words = np.unique(unpack_all(batch["counts"], np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(counts), pa.array(words)], names=["n", "words"])
+
+    counted = cut_lineage(docs.select("text").mapInArrow(deal, "bucket int, codes binary, counts binary").groupBy(
+        "bucket").applyInArrow(add_up, "codes binary, counts binary"))
+    sizes = counted.mapInArrow(spread, "n bigint, words bigint").groupBy("n").agg(
+        F.sum("words").alias("words")).orderBy(F.desc("n")).toArrow()
+    reached = np.cumsum(sizes["words"].to_numpy())
+    wanted = max(COMMON, int(COMMON_SHARE * reached[-1])) if len(reached) else 0
+    least = int(sizes["n"][min(np.searchsorted(reached, wanted), len(reached) - 1)].as_py()) if len(reached) else 1
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, counts = unpack_all(batch["codes"], np.uint64), unpack_all(batch["counts"], np.int64)
+            often = counts >= least
+            endings = (codes[~often] & np.uint64(TAILS - 1)).astype(np.int64)
+            tails = np.bincount(endings, counts[~often], TAILS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array([pack(x)], pa.binary()) for x in (codes[often], counts[often], tails)],
+                                             names=["codes", "counts", "tails"])
+
+    chosen = counted.mapInArrow(choose, "codes binary, counts binary, tails binary").toArrow()
+    codes, counts = unpack_all(chosen["codes"], np.uint64), unpack_all(chosen["counts"], np.int64)
+    tails = unpack_all(chosen["tails"], np.int64).reshape(-1, TAILS).sum(axis=0)
+    order = np.argsort(codes)
+    return codes[order], np.concatenate([counts[order], tails, [docs.count()]]).astype(float)
+
+
+def first_chain(texts: pa.Array, common: np.ndarray, share: np.ndarray, states: int, seed: int = 42) -> Chain:
+    """Baum-Welch from a random start on a bounded sample of texts; classes not seen there favour no state."""
     classes, _, offsets = encode(texts, common)
-    share = class_shares(np.bincount(classes, minlength=len(common) + TAILS + 1))
+    counts = np.bincount(classes, minlength=len(share))
+    own = class_shares(counts)
     random = np.random.default_rng(seed)
     ratios = random.gamma(2.0, 0.5, (len(share), states))
     chain = Chain(np.full(states, 1 / states), np.full((states, states), 0.2 / states) + 0.8 * np.eye(states),
-                  ratios / (share @ ratios))
+                  ratios / (own @ ratios))
     for _ in range(SAMPLE_ROUNDS):
-        chain = Chain.fitted(*chain.expected(classes, sequences(offsets)), share)
-    return chain
+        chain = Chain.fitted(*chain.expected(classes, sequences(offsets)), own)
+    ratios = np.where(counts[:, None] > 0, chain.ratios, 1.0)
+    return Chain(chain.start, chain.moves, ratios / (share @ ratios))
+
 
+def corpus_counts(docs: DataFrame, common: np.ndarray, chain: Chain) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """Log likelihood and expected starts, moves and emissions, summed over all rows.
 
-def corpus_counts(docs: DataFrame, common: pa.Array, chain: Chain) -> tuple[np.ndarray, ...]:
-    """Expected starts, moves and emissions, and exact class counts, summed over all partitions."""
-    states, classes_total = len(chain.start), len(common) + TAILS + 1
-    shared = docs.sparkSession.sparkContext.broadcast((common, chain))
+    Every task returns as many numbers as the model has, so there are only a few tasks for each core.
+    """
+    context, states = docs.sparkSession.sparkContext, len(chain.start)
+    shared = context.broadcast((common, chain))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, chain = shared.value
-        starts, moves = np.zeros(states), np.zeros((states, states))
-        emitted, exact = np.zeros((states, classes_total)), np.zeros(classes_total)
+        total, starts, moves, emitted = 0.0, np.zeros(states), np.zeros((states, states)), np.zeros(chain.ratios.T.shape)
         for batch in batches:
             for rows in text_slices(batch):
                 classes, _, offsets = encode(rows["text"], common)
-                exact += np.bincount(classes, minlength=classes_total)
                 cuts = sequences(offsets)
                 edges = np.unique(np.searchsorted(cuts, [*range(0, cuts[-1], CHUNK), cuts[-1]]))
                 for a, b in zip(edges, edges[1:]):
-                    found = chain.expected(classes[cuts[a]:cuts[b]], cuts[a:b + 1] - cuts[a])
-                    starts, moves, emitted = starts + found[0], moves + found[1], emitted + found[2]
-        values = np.concatenate([starts, moves.ravel(), emitted.ravel(), exact])
-        cells = np.flatnonzero(values)
-        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(values[cells])], names=["cell", "n"])
-
-    sums = docs.select("text").mapInArrow(count, "cell bigint, n double").groupBy("cell").agg(
-        F.sum("n").alias("n")).toArrow()  # at most one row for each number in the model
-    values = np.zeros(states * (1 + states + classes_total) + classes_total)
-    values[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-    starts, moves, emitted, exact = np.split(values, np.cumsum([states, states ** 2, states * classes_total]))
-    return starts, moves.reshape(states, states), emitted.reshape(states, -1), np.round(exact)
+                    found = chain.evaluated(classes[cuts[a]:cuts[b]], cuts[a:b + 1] - cuts[a])
+                    total, starts, moves = total + found[0], starts + found[1], moves + found[2]
+                    emitted += found[3]
+        values = np.concatenate([[total], starts, moves.ravel(), emitted.ravel()]).astype(np.float32)
+        parts = [values[k:k + CELLS].tobytes() for k in range(0, len(values), CELLS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
+                                         names=["part", "sums"])
+
+    def add_up(part: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(x, np.float32).astype(float) for x in part["sums"].to_pylist())
+        return pa.table({"part": part["part"][:1], "sums": pa.array([sums.tobytes()], pa.binary())})
+
+    few = docs.select("text").coalesce(2 * context.defaultParallelism)
+    sums = few.mapInArrow(count, "part int, sums binary").groupBy("part").applyInArrow(
+        add_up, "part int, sums binary").toArrow().sort_by("part")  # one number for each in the model
+    shared.destroy()
+    values = np.frombuffer(b"".join(sums["sums"].to_pylist()))
+    if not len(values):
+        values = np.zeros(1 + states + states ** 2 + chain.ratios.size)
+    total, starts, moves, emitted = np.split(values, np.cumsum([1, states, states ** 2]))
+    return float(total[0]), starts, moves.reshape(states, states), emitted.reshape(states, -1)
 
 
 PARTIAL = "id bigint, text_id bigint, logs double, known bigint, ending int, types bigint"
 
 
-def rare_words(docs: DataFrame, common: pa.Array) -> DataFrame:
+def rare_words(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """Exact counts of all words that are not common, used where they are made.
 
     Words are dealt to buckets by their code.  A bucket has the training count ``c`` of each of its words and returns
@@ -221,8 +301,8 @@ def score_texts(docs: DataFrame, train: Column, states: int = STATES) -> DataFra
     """Log10 probability of every text under the hidden Markov model and under its unigram base.
 
     Returns ``doc_id, trained, n_tokens, n_known, train_tokens, base_score, score``.  Rows where ``train`` holds teach the
-    model.  Which words are common and the first parameters come from about ``SAMPLE_DOCS`` of them; then a
-    Baum-Welch round over all of them fits the states, and all counts are exact.
+    model.  Only its first parameters come from about ``SAMPLE_DOCS`` of them; then Baum-Welch rounds over all of
+    them fit the states until the likelihood settles.  All counts are exact, also those that make a word common.
 
     A-Z count as lower case.  Null and empty texts are just an end.  Repeated rows are scored alike, and rows
     that share an id but not the text are apart.  Without training rows all words are unknown.
@@ -231,16 +311,17 @@ def score_texts(docs: DataFrame, train: Column, states: int = STATES) -> DataFra
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-1)).alias("id"), text_id.alias("text_id"),
                        F.coalesce(train, F.lit(False)).alias("train"), "text")
     training = docs.where("train")
+    common, exact = common_words(training)
+    share, tokens = class_shares(exact), exact.sum()
     part = F.pmod(F.xxhash64("id", "text_id"), F.lit(1_000_000)) / 1_000_000
-    sample = training.where(part < SAMPLE_DOCS / max(1, training.count())).select("text").toArrow()["text"]
-    sample = pc.fill_null(sample.combine_chunks(), "")
-    words = Words(sample, lower=True)
-    often = np.argsort(-np.bincount(words.index, minlength=len(words.distinct)), kind="stable")[:COMMON]
-    common = words.distinct.take(pa.array(often))
-    chain = first_chain(sample, common, states)
-    for _ in range(FULL_ROUNDS):
-        starts, moves, emitted, exact = corpus_counts(training, common, chain)
-        chain = Chain.fitted(starts, moves, emitted, class_shares(exact))
+    sample = training.where(part < SAMPLE_DOCS / max(1.0, exact[-1])).select("text").toArrow()["text"]
+    chain = first_chain(pc.fill_null(sample.combine_chunks(), ""), common, share, states)
+    before, settled = -np.inf, False
+    while not settled:
+        likelihood, *expected = corpus_counts(training, common, chain)
+        chain = Chain.fitted(*expected, share)
+        settled = not likelihood - before > SETTLED * tokens
+        before = likelihood
 
     rare = cut_lineage(rare_words(docs, common))
     types = rare.where("ending is not null").groupBy("ending").agg(F.sum("types").alias("types")).toArrow()
@@ -248,11 +329,11 @@ def score_texts(docs: DataFrame, train: Column, states: int = STATES) -> DataFra
     kinds[len(common) + types["ending"].to_numpy()] = types["types"].to_numpy()
     single = np.ones(len(exact), bool)
     single[len(common):-1] = False
-    tokens, vocabulary = exact.sum(), kinds.sum() + (exact[single] > 0).sum()
+    vocabulary = kinds.sum() + (exact[single] > 0).sum()
     divisor = tokens + ADDED * (vocabulary + 1)
     # The words of a class share its probability by count + 0.1, as does one word that is not known.
     mass = np.where(single, exact + ADDED, exact + ADDED * (kinds + 1)) / divisor
-    given = chain.ratios * class_shares(exact)[:, None]
+    given = chain.ratios * share[:, None]
     logs = np.where(single, np.log10(exact + ADDED), 0.0)
     shared = docs.sparkSession.sparkContext.broadcast(
         (common, Chain(chain.start, chain.moves, given / mass[:, None]), logs, single & (exact > 0)))

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -197,6 +198,20 @@ def test_likelihoods_count_words_exactly(docs, rows):
     assert all(np.isfinite(r.score) for r in found)
 
 
+def test_common_words_come_from_all_documents(spark, monkeypatch):
+    """Each text has its own frequent word, so no part of the texts shows which words are frequent."""
+    monkeypatch.setattr(markov, "COMMON", 40)
+    rows = [(f"Own{k} " * (50 + k) + f"once{k} " + " ".join(f"rare{k}_{n}" for n in range(9)),) for k in range(40)]
+    common, exact = markov.common_words(spark.createDataFrame(rows, "text string").repartition(3))
+    codes, _ = markov.word_codes(pa.array([f"own{k}" for k in range(40)]))
+    assert dict(zip(common.tolist(), exact.tolist())) == {c: 50 + k for k, c in enumerate(codes.tolist())}
+    assert exact[40:-1].sum() == 400 and exact[-1] == 40
+    monkeypatch.setattr(markov, "COMMON", 1)
+    monkeypatch.setattr(markov, "COMMON_SHARE", 0.05)
+    common, _ = markov.common_words(spark.createDataFrame(rows, "text string"))
+    assert len(common) == 22  # of 440 words
+
+
 def test_forward_matches_all_paths():
     chain = markov.Chain(np.array([0.3, 0.7]), np.array([[0.9, 0.1], [0.4, 0.6]]), np.array([[1.0, 2], [0.5, 3], [2, 1]]))
     classes = np.array([0, 2, 1, 1, 0])
