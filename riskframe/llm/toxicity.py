@@ -8,14 +8,17 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.llm.words import Words, text_slices
+from riskframe.llm.jaccard import shingle_sets
+from riskframe.llm.words import Words, mix, text_slices
 from riskframe.session import cut_lineage
 
 TRAINING_ROWS = 20_000
+MINIMA, BAND, ALIKE = 32, 4, 0.8
 MIN_DOCS, PURITY, SHORTEST = 8, 0.9, 4
 FUZZY_LENGTH, FUZZY_WEIGHT = 5, 0.7
 CONTEXT, QUOTED_WEIGHT = 6, 0.25
@@ -176,20 +179,62 @@ def _logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, step
     return weights
 
 
+def shingle_minima(texts: pa.Array) -> np.ndarray:
+    """For each text the least hash of its four-word shingles under ``MINIMA`` hash functions."""
+    salts = mix(np.arange(1, MINIMA + 1, dtype=np.uint64))[:, None]
+    return np.array([mix(items ^ salts).min(axis=1, initial=2**64 - 1) for items in shingle_sets(texts, 4)],
+                    np.uint64).reshape(-1, MINIMA)
+
+
+def near_copies(minima: np.ndarray) -> np.ndarray:
+    """Which texts are near copies of an earlier one: at least ``ALIKE`` of their minima agree.
+
+    That share estimates the Jaccard similarity.  Texts are compared with the first one that has the same ``BAND``
+    minima in a row, once for every such band.
+    """
+    copy = np.zeros(len(minima), bool)
+    for start in range(0, MINIMA, BAND):
+        left = np.flatnonzero(~copy)
+        _, first, group = np.unique(minima[left, start:start + BAND], axis=0, return_index=True, return_inverse=True)
+        hub = left[first[group.ravel()]]
+        copy[left] = (hub != left) & ((minima[left] == minima[hub]).mean(axis=1) >= ALIKE)
+    return copy
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn the lexicon and the weights of its evidence from labelled documents.
 
-    At most ``rows`` labelled documents are used, picked by a hash of their id; of copies that share
-    their least and greatest word hash one is kept.  Rows without a label, id or text teach nothing.  Without any
+    At most ``rows`` labelled documents are used, picked by a hash of their id.  Of near copies with
+    the same label only the one with the least text hash teaches.  Rows without a label, id or text teach nothing.  Without any
     toxic and any clean example the model scores all texts near 0.
     """
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     picked = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "toxic").limit(rows))
     sample = docs.select("doc_id", "text").where("text is not null").join(picked, "doc_id")
-    hashes = F.transform(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
-    texts = sample.select("text", "toxic", hashes.alias("hashes")).select(
-        "text", "toxic", F.array_min("hashes").alias("low"), F.array_max("hashes").alias("high"))
-    texts = cut_lineage(texts.dropDuplicates(["low", "high"]).select("text", "toxic"))
+    sample = sample.select("text", (F.col("toxic") > 0).cast("int").alias("toxic"), F.xxhash64("text").alias("text_id"))
+    sample = cut_lineage(sample.dropDuplicates(["text_id", "toxic"]))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch):
+                minima = [x.tobytes() for x in shingle_minima(rows["text"])]
+                yield pa.RecordBatch.from_arrays([rows["text_id"], rows["toxic"], pa.array(minima, pa.binary())],
+                                                 names=["text_id", "toxic", "minima"])
+
+    sketches = sample.mapInArrow(sketch, "text_id bigint, toxic int, minima binary").toArrow().sort_by("text_id")
+    copies = []
+    for toxic in (0, 1):
+        rows_of = sketches.filter(pc.equal(sketches["toxic"], toxic))
+        minima = np.frombuffer(b"".join(rows_of["minima"].to_pylist()), np.uint64).reshape(-1, MINIMA)
+        copies.append(rows_of["text_id"].to_numpy()[near_copies(minima)])
+
+    def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, toxic = batch["text_id"].to_numpy(), batch["toxic"].to_numpy()
+            copy = np.where(toxic > 0, np.isin(ids, copies[1]), np.isin(ids, copies[0]))
+            yield batch.select(["text", "toxic"]).filter(pa.array(~copy))
+
+    texts = sample.mapInArrow(once, "text string, toxic int")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter(), Counter()

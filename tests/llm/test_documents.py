@@ -248,6 +248,19 @@ def test_toxicity(spark):
     assert all(r.predicted == 0 for r in toxicity.score_toxicity(given, nobody).collect())
 
 
+def test_only_near_copies_teach_once(spark):
+    """The insults and texts are made up for the test.  All texts have the same least and greatest word hashes."""
+    pool = [f"w{k}" for k in range(300)]
+    hashed = spark.createDataFrame([(w,) for w in pool], "w string").selectExpr("w", "xxhash64(w) h").orderBy("h").collect()
+    ends, pick = [hashed[0].w, hashed[-1].w], random.Random(5)
+    rows = [(k, " ".join(ends + pick.choices(pool, k=40) + ["blockhead"] * (k % 4 == 0)), int(k % 4 == 0)) for k in range(200)]
+    copied = " ".join(text for _, text, toxic in rows[1:6] if not toxic)
+    rows += [(200 + k, f"{copied} last{k} nitwit", 1) for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert model.stems == ["blockhead"]
+
+
 def test_personal_data(spark):
     """All names, numbers and addresses are made up for the test."""
     texts = {1: "mail a.b@x.example.org. or +1 (555) 201-3344 now", 2: "é 10.0.0.7 and 300.1.1.1", 3: None, 4: "",
