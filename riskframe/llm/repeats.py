@@ -83,12 +83,10 @@ def repeated_phrases(docs: DataFrame, parts: int, size: int = PHRASE) -> DataFra
 
 def covered_words(words: Words, ids: np.ndarray, hashes: np.ndarray, docs: np.ndarray,
                   size: int = PHRASE) -> np.ndarray:
-    """Parse each text into factors that copy earlier documents and single words that do not.
+    """Mark every word that lies in a repeated phrase.
 
-    A factor starts at a repeated phrase and grows while the phrase one word further on is repeated
-    too.  A phrase that begins in one factor and ends in the next is looked up like any other, so
-    factor borders hide nothing.  ``ids`` are the texts' documents; ``hashes`` and ``docs`` list repeated
-    phrases.  Returns for every word whether it lies in a factor.
+    Each phrase of a text is looked up by its hash.  Marked runs may join phrases that different earlier
+    documents hold.  ``ids`` are the texts' documents; ``hashes`` and ``docs`` list repeated phrases.
     """
     edges = np.zeros(len(words.index) + 1, np.int32)
     starts = window_starts(words.counts, size)
