@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import contamination, embeddings, jaccard, markov, mixing, personal, repeats, sharding, tokens, toxicity
+from riskframe.llm import (contamination, embeddings, hosts, jaccard, markov, mixing, personal, repeats, sharding, tokens,
+                           toxicity)
 from riskframe.session import job_dir
 from riskframe.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
 def tokenizer_path() -> str:
@@ -88,3 +90,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal.find_personal_data(_documents(spark, data_dir))
     return found.select("doc_id", *[f"n_{kind}" for kind in personal.KINDS],
                         F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to keep, by rules and by the links of their hosts."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return hosts.judge_pages(spark.read.parquet(table_path(data_dir, "pages")), rules)
