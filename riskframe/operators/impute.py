@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.operators.ordering import exact_quantiles
 from riskframe.operators.profile import column_modes, present
 
 # Sentinel fills for loan credit-history columns.
@@ -32,7 +33,8 @@ def impute_mode(df: DataFrame, columns: Sequence[str], modes: dict | None = None
 
 def fit_median(df: DataFrame, column: str) -> float | None:
     """Exact median of the observed values (mean of the two middle ones when even)."""
-    return df.select(F.median(present(df, column))).first()[0]
+    found = exact_quantiles(df.select(present(df, column).alias("x")), [], "x", [0.5]).first()
+    return found and found["quantile"]
 
 
 def impute_median(df: DataFrame, columns: Sequence[str], medians: dict | None = None) -> DataFrame:
@@ -103,3 +105,58 @@ def merge_candidates(cand: DataFrame, key: str, target: str, k: int) -> DataFram
     num = F.aggregate(F.col("_top"), F.lit(0.0), lambda acc, x: acc + w(x) * x["_val"])
     den = F.aggregate(F.col("_top"), F.lit(0.0), lambda acc, x: acc + w(x))
     return best.select(F.col("_rid").alias(key), (num / den).alias(target))
+
+
+TRIAL_BLOCK = 1000
+
+
+def trial_fills(rows: DataFrame, rates: Sequence[float], k: int = 3) -> DataFrame:
+    """``(key, fills)``: nearest-neighbour fills of a training column for many trials and missing rates at once.
+
+    ``rows`` holds ``key``, ``target``, ``others`` (the features to compare, missing ones NaN) and, per trial,
+    ``in_train`` and a draw ``mask``: at a rate, values whose draw is below it are blanked.  ``fills`` maps a slot,
+    ``rate number * trials + trial``, to the mean of the k nearest training rows that keep their value, weighted by
+    1 / max(distance, 1e-6); only blanked training rows have an entry.  Rows are compared block by block, once for all
+    trials; work is quadratic in the rows.
+    """
+    blocks = -(-rows.count() // TRIAL_BLOCK) or 1
+    own = rows.withColumn("_block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    recipients = own.withColumn("_donors", other)
+    donors = own.select("*", F.col("_block").alias("_donors")).drop("_block").withColumn("_block", other)
+
+    def nearest(taker: pd.DataFrame, giver: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(taker) and len(giver):
+            a, b = np.stack(taker["others"]), np.stack(giver["others"])
+            has_a, has_b = (~np.isnan(a)).astype(float), (~np.isnan(b)).astype(float)
+            a, b = np.nan_to_num(a), np.nan_to_num(b)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                distance = np.maximum(a ** 2 @ has_b.T + has_a @ (b ** 2).T - 2 * a @ b.T, 0) / (has_a @ has_b.T)
+            ids = giver["key"].to_numpy()
+            order = np.lexsort((np.broadcast_to(ids, distance.shape), distance))
+            value, missing = giver["target"].to_numpy(float), taker["target"].isna().to_numpy()
+            takes, gives = np.stack(taker["in_train"]), np.stack(giver["in_train"]) & ~np.isnan(value)[:, None]
+            drawn, kept = np.stack(taker["mask"]), np.where(gives, np.stack(giver["mask"]), -1.0)
+            for step, rate in enumerate(rates):
+                for trial in range(takes.shape[1]):
+                    blank = np.flatnonzero(takes[:, trial] & (missing | (drawn[:, trial] < rate)))
+                    rank = (kept[:, trial] >= rate)[order[blank]].cumsum(1)
+                    for place in range(1, k + 1):
+                        at = (rank >= place).argmax(1)
+                        some = rank[:, -1] >= place
+                        donor = order[blank, at][some]
+                        found.append(pd.DataFrame({
+                            "key": taker["key"].to_numpy()[blank[some]], "slot": step * takes.shape[1] + trial,
+                            "distance": distance[blank[some], donor], "donor": ids[donor], "value": value[donor]}))
+        names = ["key", "slot", "distance", "donor", "value"]
+        return pd.concat(found) if found else pd.DataFrame({name: [] for name in names})
+
+    near = recipients.groupBy("_block", "_donors").cogroup(donors.groupBy("_block", "_donors")).applyInPandas(
+        nearest, "key long, slot int, distance double, donor long, value double").where("not isnan(distance)")
+    best = near.groupBy("key", "slot").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("distance", "donor", "value"))), 1, k).alias("best"))
+    weight = lambda x: 1 / F.greatest(x["distance"], F.lit(1e-6))
+    total = lambda part: F.aggregate("best", F.lit(0.0), lambda sum_, x: sum_ + part(x))
+    fill = total(lambda x: weight(x) * x["value"]) / total(weight)
+    return best.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("slot", fill))).alias("fills"))

@@ -103,3 +103,27 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence[str |
     return joined.select(
         *cols, (F.col("_lrank") + F.col("_on")).cast("bigint").alias(rank_col),
         *[(F.col(f"_lcum_{c}") + F.col(f"_oc_{c}")).alias(f"cum_{c}") for c in sum_cols])
+
+
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
+    """``(by, share, quantile)``: quantiles by linear interpolation between order statistics, nulls left out.
+
+    The position of share p among n values is p * (n - 1), counted from 0.  Values are ranked over all tasks, so a
+    group may be of any size and hold any number of distinct or equal values.  Groups without values are left out.
+    """
+    by = list(by)
+    rows = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_value"),
+                                                     F.monotonically_increasing_id().alias("_tie"))
+    ranked = ordered_scan(rows, by, ["_value", "_tie"], rank_col="_rank")
+    place = F.col("_share") * (F.col("_n") - 1)
+    wanted = rows.groupBy(*by).agg(F.count("*").alias("_n")).withColumn("_share", F.explode(F.array(*map(F.lit, shares))))
+    part = place - F.floor(place)
+    wanted = wanted.select(*by, "_share", F.explode(F.array(
+        F.struct((F.floor(place) + 1).alias("rank"), (1 - part).alias("weight")),
+        F.struct((F.floor(place) + 2).alias("rank"), part.alias("weight")))).alias("_at")).where("_at.weight > 0")
+    wanted = wanted.select(*[F.col(c).alias(f"_by_{c}") for c in by], "_share", F.col("_at.rank").alias("_rank_at"), "_at.weight")
+    match = F.col("_rank") == F.col("_rank_at")
+    for c in by:
+        match = match & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    return ranked.join(wanted, match).groupBy(*by, F.col("_share").alias("share")).agg(
+        F.sum(F.col("weight") * F.col("_value")).alias("quantile"))

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.operators.ordering import exact_quantiles
+
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType,
                  T.ByteType, T.DecimalType)
 
@@ -172,9 +174,9 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     number of points outside the whiskers, per group."""
     v = df.where(F.col(by).isNotNull()).select(by, present(df, value).alias("x")).where(
         F.col("x").isNotNull())
-    q = v.groupBy(by).agg(F.percentile("x", [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    at = lambda share: F.max(F.when(F.col("share") == share, F.col("quantile")))
+    q = exact_quantiles(v, [by], "x", [0.25, 0.5, 0.75]).groupBy(by).agg(
+        at(0.25).alias("q1"), at(0.5).alias("median"), at(0.75).alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     j = v.join(q, [by])
     lo = F.col("q1") - 1.5 * F.col("iqr")
