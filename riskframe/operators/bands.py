@@ -61,6 +61,24 @@ def threshold_curve(scores: DataFrame, by: Sequence[str], score: str, outcome: s
                     F.when(n > 0, s / n).alias("precision"))
 
 
+def threshold_rates(scores: DataFrame, by: Sequence[str], score: str, outcome: str) -> DataFrame:
+    """``recall`` and ``queue`` at each threshold: the shares of all outcomes, and of all rows, that score at or above it.
+
+    Recall is null in a group whose outcomes add up to 0.
+    """
+    by = list(by)
+    at = F.greatest(grid_index(F.col(score)), F.lit(-1))
+    per = scores.groupBy(*by, at.alias("i")).agg(F.count("*").alias("_n"), F.sum(outcome).alias("_s"))
+    points = grid_points(scores.select(*by).distinct())
+    below = points.select(*by, F.lit(-1).alias("i"), F.lit(None).cast("double").alias("threshold")).distinct()
+    rows = points.union(below).join(per, [*by, "i"], "left")
+    up = Window.partitionBy(*by).orderBy(F.col("i").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    every = Window.partitionBy(*by)
+    part = lambda column: F.coalesce(F.sum(column).over(up), F.lit(0)) / F.nullif(F.sum(column).over(every), F.lit(0))
+    return rows.select(*by, F.col("i").cast("int").alias("i"), "threshold", part("_s").alias("recall"),
+                       part("_n").alias("queue")).where("i >= 0")
+
+
 def value_at_threshold(scores: DataFrame, by: Sequence[str], score: str, key: str,
                        value: str, size: int = GRID_SIZE, start: float = GRID_START,
                        stop: float = GRID_STOP) -> DataFrame:

@@ -252,6 +252,27 @@ def status_as_of(keys: DataFrame, status: DataFrame, entity_col: str = "entity_i
     return keys.join(st, cond, "left").drop("_st_entity")
 
 
+def single_history(status: DataFrame) -> DataFrame:
+    """Non-overlapping ``(entity_id, status, valid_from, valid_to)`` periods from status rows that may overlap.
+
+    An entity's times are cut wherever a row begins or ends; the row that began last (ties: the greatest status)
+    gives each piece its status, and touching pieces of one status are joined.  Rows without a status, a start or any
+    duration are left out.
+    """
+    rows = status.where("status is not null and valid_from is not null and (valid_to is null or valid_to > valid_from)").select(
+        "entity_id", "status", "valid_from", "valid_to").distinct()
+    time = Window.partitionBy("entity_id").orderBy("start")
+    pieces = rows.select("entity_id", F.explode(F.array("valid_from", "valid_to")).alias("start")).where(
+        "start is not null").distinct().select("entity_id", "start", F.lead("start").over(time).alias("stop"))
+    holds = (F.col("valid_from") <= F.col("start")) & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("stop")))
+    named = pieces.join(rows, "entity_id").where(holds).groupBy("entity_id", "start", "stop").agg(
+        F.max(F.struct("valid_from", "status"))["status"].alias("status"))
+    joins = (F.lag("stop").over(time) == F.col("start")) & (F.lag("status").over(time) == F.col("status"))
+    begins = named.withColumn("begins", F.when(joins, 0).otherwise(1))
+    return begins.withColumn("period", F.sum("begins").over(time)).groupBy("entity_id", "status", "period").agg(
+        F.min("start").alias("valid_from"), F.when(F.count("stop") == F.count("*"), F.max("stop")).alias("valid_to")).drop("period")
+
+
 def _min_day_gap(a: Column, b: Column, t: Column) -> Column:
     """Smallest |day difference| between an element of ``a`` and one of ``b``, both < t.
 
@@ -322,7 +343,8 @@ def _status_in(codes: tuple[str, ...]) -> Column:
     return F.coalesce(F.col("status").isin(*codes), F.lit(False))
 
 
-def _bad(config: LinkConfig) -> Column:
+def is_bad(config: LinkConfig = DEFAULT_CONFIG) -> Column:
+    """Whether ``status`` is a code of bad standing; false for null."""
     st = F.col("status")
     parts = [st.startswith(p) for p in config.bad_prefixes] + [st.isin(*config.bad_codes)]
     return F.coalesce(_any(parts), F.lit(False))
@@ -359,7 +381,7 @@ def feature_flags(pairs: DataFrame, with_status: bool = True,
     infra = _any([has["phone_business"], has["phone_home"], has["ip"], has["device"],
                   has["bank_account"]])
     if with_status:
-        bad, fraud = _bad(config), _status_in(config.fraud_codes)
+        bad, fraud = is_bad(config), _status_in(config.fraud_codes)
         decline, credit = _status_in(config.decline_codes), _status_in(config.credit_codes)
         single = {c: F.coalesce(F.col("status") == c, F.lit(False)) for c in config.fraud_single_codes}
     else:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import bands as B
 from riskframe.operators import metrics as M
+from riskframe.operators.calibration import isotonic
 from riskframe.operators.ordering import ordered_scan
 from riskframe.session import job_dir
 from riskframe.sources.tables import read_table
@@ -142,6 +143,25 @@ def threshold_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(bands.schema).parquet(path)
 
 
+def threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of 500 cut-offs costs and catches: bands of queue rate and recall across replicates, as a table."""
+    reps = _reps(spark, data_dir).where("not isnan(actual)")
+    rates = B.threshold_rates(reps, ["replicate"], "pred", "actual")
+    bands = [B.quantile_bands(rates, ["i", "threshold"], name, (0.1, 0.5, 0.9)).select(
+        "i", "threshold", *[F.col(q).alias(f"{name}_{part}") for q, part in (("q10", "lo"), ("q50", "median"), ("q90", "hi"))])
+        for name in ("recall", "queue")]
+    path = job_dir(spark, "threshold_tradeoff")
+    bands[1].join(bands[0], ["i", "threshold"], "left").select(
+        "i", "threshold", "recall_lo", "recall_median", "recall_hi", "queue_lo", "queue_median", "queue_hi").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's scores as probabilities: the non-decreasing step function closest to the observed outcomes."""
+    rows = M.binary_rows(read_table(spark, data_dir, "model_scores"), "obs", "pos", "p_pos")
+    return isotonic(rows, "model", "p_pos")
+
+
 def assign_blocks(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
     """Cut rows ordered by position into blocks of ``size`` and rank each block by score."""
     reps = _reps(spark, data_dir)
@@ -315,3 +335,21 @@ SELECT row_no, block::BIGINT AS block,
        row_number() OVER (PARTITION BY block ORDER BY pred, row_no)::INTEGER AS rank_in_block
 FROM p
 """
+
+THRESHOLD_TRADEOFF_SQL = """
+WITH reps AS (SELECT * FROM score_reps WHERE NOT isnan(pred) AND NOT isnan(actual)),
+grid AS (SELECT i::INT AS i, CASE i WHEN 0 THEN 0.05::DOUBLE WHEN 499 THEN 0.137::DOUBLE
+                             ELSE 0.05::DOUBLE + i::DOUBLE * 0.087::DOUBLE / 499::DOUBLE END AS threshold FROM range(500) t(i)),
+rates AS (
+  SELECT replicate, i, threshold, sum(actual) FILTER (pred >= threshold) AS caught, sum(actual) AS every,
+         count(*) FILTER (pred >= threshold) / count(*) AS queue FROM reps, grid GROUP BY ALL),
+lists AS (
+  SELECT i, threshold, list(coalesce(caught, 0) / every ORDER BY coalesce(caught, 0) / every) FILTER (every != 0) AS recall,
+         list(queue ORDER BY queue) AS queue FROM rates GROUP BY ALL)
+SELECT i, threshold, """ + ", ".join(f"""
+  CASE len({x}) WHEN 0 THEN NULL WHEN 1 THEN {x}[1] ELSE
+    (1 - least(greatest(len({x}) * {p} + 0.4 + 0.2 * {p} - floor(least(greatest(len({x}) * {p} + 0.4 + 0.2 * {p}, 1), len({x}) - 1)), 0), 1))
+      * {x}[floor(least(greatest(len({x}) * {p} + 0.4 + 0.2 * {p}, 1), len({x}) - 1))::INT]
+    + least(greatest(len({x}) * {p} + 0.4 + 0.2 * {p} - floor(least(greatest(len({x}) * {p} + 0.4 + 0.2 * {p}, 1), len({x}) - 1)), 0), 1)
+      * {x}[floor(least(greatest(len({x}) * {p} + 0.4 + 0.2 * {p}, 1), len({x}) - 1))::INT + 1] END AS {x}_{name}"""
+    for x in ("recall", "queue") for p, name in ((0.1, "lo"), (0.5, "median"), (0.9, "hi"))) + " FROM lists"

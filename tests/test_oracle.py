@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from riskframe.plans import links, loans, scores, screening, streams, txns
+from riskframe.plans import links, loan_risk, loans, scores, screening, streams, txns
 from tests.oracle import compare
 
 CASES = [
@@ -14,7 +14,8 @@ CASES = [
     (scores, ["regression_metrics", "accuracy", "roc_curve", "roc_auc", "two_class_summary",
               "ranking_score", "compare_models", "precision_at_rank", "compare_rankings",
               "fold_auc_summary", "threshold_curve", "value_at_threshold", "quantile_bands",
-              "threshold_bands", "assign_blocks"]),
+              "threshold_bands", "threshold_tradeoff", "assign_blocks"]),
+    (loan_risk, ["category_risk_scores"]),
     (loans, ["clean_strings", "parse_numeric", "drop_incomplete", "row_missing_count",
              "stack_balances", "label_bins", "loan_features", "top_loans", "ingest_loans",
              "missing_profile", "column_profile", "column_modes", "group_means", "group_counts",
@@ -51,3 +52,8 @@ def test_links_on_odd_rows(spark, odd, name):
 def test_loans_on_odd_rows(spark, odd, name):
     ok, msg = compare(getattr(loans, name)(spark, odd), getattr(loans, f"{name.upper()}_SQL"), odd)
     assert ok, msg
+
+
+def test_category_risk_on_odd_rows(spark, odd):
+    ok, msg = compare(loan_risk.category_risk_scores(spark, odd), loan_risk.CATEGORY_RISK_SCORES_SQL, odd)
+    assert ok, msg
