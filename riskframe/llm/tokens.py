@@ -6,8 +6,11 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 from riskframe.llm.words import Words, text_slices
 
 BLOCK_IDS = 1 << 20
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_500_000
+HASH_KEYS = ("0123456789123456", "6543219876543210")
 SAMPLE = 64
 HEADER = struct.Struct("<4sBBHQQ")
 BLOCKS = "part int, first bigint, doc_ids array<bigint>, n_ids bigint, data binary"
@@ -95,35 +99,73 @@ def read_block(data: bytes) -> tuple[np.ndarray, EliasFano]:
 class Encoder:
     """Token ids of whole batches; each distinct word is encoded once and remembered.
 
-    Valid for tokenizers that never join characters across white space and drop white space itself.
+    Valid for tokenizers that never join characters across white space and drop white space itself.  Words are
+    remembered by two 64-bit hashes in sorted arrays, about 30 bytes each.  Once there are more than ``CACHED_WORDS``,
+    those not met since the last time are forgotten.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(spec), {}
-
-    def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        self.tokenizer, self.end_id = Tokenizer.from_str(spec), end_id
+        self._keep(np.zeros(0, int), *[np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64)], np.zeros(0, np.uint32))
+
+    def _keep(self, chosen: np.ndarray, keys: np.ndarray, checks: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
+              pool: np.ndarray) -> None:
+        """Remember only the chosen words."""
+        self.keys, self.checks, self.sizes = keys[chosen], checks[chosen], sizes[chosen]
+        before = np.cumsum(self.sizes) - self.sizes
+        self.pool = pool[np.repeat(starts[chosen] - before, self.sizes) + np.arange(int(self.sizes.sum()))]
+        self.starts, self.met = before, np.zeros(len(chosen), bool)
+
+    def _find(self, keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each word, and whether it is known."""
+        place = np.searchsorted(self.keys, keys)
+        at = np.minimum(place, len(self.keys) - 1)
+        known = (self.keys[at] == keys) & (self.checks[at] == checks) if len(self.keys) else np.zeros(len(keys), bool)
+        return place, known
+
+    def _learn(self, words: pa.Array, keys: np.ndarray, checks: np.ndarray) -> None:
+        if len(self.keys) + len(words) > CACHED_WORDS:
+            self._keep(np.flatnonzero(self.met), self.keys, self.checks, self.starts, self.sizes, self.pool)
+        codes = [code.ids for code in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes))
+        starts = len(self.pool) + np.cumsum(sizes) - sizes
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(codes), np.uint32, int(sizes.sum()))])
+        order = np.argsort(keys, kind="stable")
+        place = np.searchsorted(self.keys, keys[order])
+        for name, values in (("keys", keys), ("checks", checks), ("starts", starts), ("sizes", sizes), ("met", np.ones(len(keys), bool))):
+            setattr(self, name, np.insert(getattr(self, name), place, values[order]))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, each text's followed by the end id, and the position after each text."""
         words = Words(texts)
-        distinct = words.distinct.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = [w for w in distinct if w not in self.known]
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, np.uint32).tobytes()
-        codes = [self.known[w] for w in distinct] + [np.uint32(end_id).tobytes()]
-        pool = np.frombuffer(b"".join(codes), np.uint32)
-        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-        starts = np.cumsum(sizes) - sizes
-        index = np.insert(words.index.astype(np.int64), words.offsets[1:], len(distinct))
+        values = words.distinct.to_numpy(zero_copy_only=False)
+        keys, checks = (pd.util.hash_array(values, hash_key=key, categorize=False) if len(values) else np.zeros(0, np.uint64)
+                        for key in HASH_KEYS)
+        place, known = self._find(keys, checks)
+        self.met[place[known]] = True
+        if not known.all():
+            new = np.flatnonzero(~known)
+            self._learn(words.distinct.take(pa.array(new)), keys[new], checks[new])
+            place, known = self._find(keys, checks)
+        starts, sizes = np.append(self.starts[place], len(self.pool)), np.append(self.sizes[place], 1)
+        index = np.insert(words.index.astype(np.int64), words.offsets[1:], len(values))
         took = sizes[index]
         before = np.cumsum(took) - took
+        pool = np.append(self.pool, np.uint32(self.end_id))
         ids = pool[np.repeat(starts[index] - before, took) + np.arange(int(took.sum()))]
         last = words.offsets[1:] + np.arange(len(texts))
         return ids, (before + took)[last]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(spec: str, end_id: int) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that later tasks know the words of earlier ones."""
+    return Encoder(spec, end_id)
+
+
 def token_blocks(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
     """Token blocks of all texts in ascending ``doc_id`` order; to be written as a table.
 
@@ -135,7 +177,7 @@ def token_blocks(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, first = Encoder(spec.value), TaskContext.get().partitionId(), 0
+        encode, part, first = shared_encoder(spec.value, end_id), TaskContext.get().partitionId(), 0
         names, arrays, ends, size = [], [], [], 0
 
         def close() -> pa.RecordBatch:
@@ -148,7 +190,7 @@ def token_blocks(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
 
         for batch in batches:
             for rows in text_slices(batch):
-                ids, stops = encode(rows["text"], end_id)
+                ids, stops = encode(rows["text"])
                 doc_ids, done, base = rows["doc_id"].to_pylist(), 0, 0
                 while done < len(stops):
                     upto = max(done + 1, int(np.searchsorted(stops, base + BLOCK_IDS - size)))

@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from riskframe.llm import contamination, jaccard, markov, mixing, personal, repeats, sharding, tokens, toxicity
 
@@ -271,3 +273,17 @@ def test_personal_data(spark):
     assert found[2].base_spans == "ip:2:10" and found[5].base_spans == "card:5:24"
     assert found[3].spans == found[4].spans == found[6].base_spans == ""
     assert found[7].base_spans == "" and found[7].spans == "phone:5:19"
+
+
+def test_encoder_forgets_words_without_changing_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 40)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    spec = open(path, encoding="utf-8").read()
+    encode, plain = tokens.Encoder(spec, 1), Tokenizer.from_str(spec)
+    rng = np.random.default_rng(0)
+    for size in (0, 5, 30, 60, 5, 30):
+        texts = [" ".join(f"Wörd{k}-x" for k in rng.integers(0, 80, n)) for n in rng.integers(0, 20, size)] + [None]
+        ids, ends = encode(pa.array(texts, pa.string()))
+        expected = [[*plain.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+        assert ids.tolist() == sum(expected, []) and ends.tolist() == np.cumsum([len(e) for e in expected]).tolist()
+    assert len(encode.keys) < 120
