@@ -226,15 +226,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     for toxic in (0, 1):
         rows_of = sketches.filter(pc.equal(sketches["toxic"], toxic))
         minima = np.frombuffer(b"".join(rows_of["minima"].to_pylist()), np.uint64).reshape(-1, MINIMA)
-        copies.append(rows_of["text_id"].to_numpy()[near_copies(minima)])
-
-    def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, toxic = batch["text_id"].to_numpy(), batch["toxic"].to_numpy()
-            copy = np.where(toxic > 0, np.isin(ids, copies[1]), np.isin(ids, copies[0]))
-            yield batch.select(["text", "toxic"]).filter(pa.array(~copy))
-
-    texts = sample.mapInArrow(once, "text string, toxic int")
+        copies += [(text_id, toxic) for text_id in rows_of["text_id"].to_numpy()[near_copies(minima)].tolist()]
+    copies = docs.sparkSession.createDataFrame(copies, "text_id bigint, toxic int")
+    texts = sample.join(F.broadcast(copies), ["text_id", "toxic"], "left_anti").select("text", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter(), Counter()
