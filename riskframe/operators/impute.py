@@ -12,12 +12,17 @@ from pyspark.sql import types as T
 
 from riskframe.operators.ordering import exact_quantiles
 from riskframe.operators.profile import column_modes, present
+from riskframe.session import cut_lineage
 
 # Sentinel fills for loan credit-history columns.
 CREDIT_SENTINELS = {"mths_since_last_delinq": 3000.0, "mths_since_last_record": 3000.0,
                     "revol_util": -100.0, "collections_12_mths": 0.0, "tot_cur_bal": -1000.0}
 
 
+TRIAL_BLOCK = 1000
+DONORS_PER_CELL = 500
+
+
 def impute_constant(df: DataFrame, values: dict) -> DataFrame:
     return df.na.fill(values)
 
@@ -70,31 +75,98 @@ def _knn_block(k: int, features: list[str], key: str, target: str):
     return run
 
 
-def knn_fill(df: DataFrame, key: str, target: str, features: Sequence[str], k: int = 3,
-             block_rows: int = 2000, recipients: DataFrame | None = None,
-             donors: DataFrame | None = None) -> DataFrame:
-    """Fill ``target`` where it is null from the k nearest rows that have it.
+def _knn_sides(df: DataFrame, key: str, target: str, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that lack ``target``, and rows that have it."""
+    base = df.select(key, present(df, target).alias(target), *[present(df, c).alias(c) for c in features])
+    return base.where(F.col(target).isNull()), base.where(F.col(target).isNotNull())
+
 
-    Distance is the mean squared difference over features present in both rows; ties go to
-    the smaller key; the fill is the mean of donor values weighted by 1 / max(d, 1e-6).
-    Donors are cut into blocks of about ``block_rows``; each recipient meets every block in
-    its own task (numpy distance matrix), keeps its k best per block, and the per-block
-    candidates are merged by key.  Work is exact and quadratic; use ``lsh_knn_fill`` when
-    the table is too large for that.
+def _nearest_in_cells(rec: DataFrame, don: DataFrame, key: str, target: str, features: Sequence[str], k: int,
+                      block_rows: int) -> DataFrame:
+    """Each recipient's k nearest donors among the donor blocks of its ``_cell``.
+
+    Both sides of a cell are cut into blocks of about ``block_rows``, and each pair of blocks is a group of its own.
     """
-    features = list(features)
-    base = df.select(key, present(df, target).alias(target), *[present(df, c).alias(c) for c in features])
-    rec = recipients if recipients is not None else base.where(F.col(target).isNull())
-    don = donors if donors is not None else base.where(F.col(target).isNotNull())
-    n_don = don.count()
-    blocks = max(1, -(-n_don // block_rows))
-    don_b = don.withColumn("_blk", (F.xxhash64(key) % blocks + blocks) % blocks)
-    rec_b = rec.withColumn("_blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    count = lambda side, name: side.groupBy("_cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
+    sizes = count(don, "_dons").join(count(rec, "_recs"), "_cell").collect()  # one small row per cell
+    blocks = F.broadcast(rec.sparkSession.createDataFrame(sizes, "_cell int, _dons int, _recs int"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
+    don = don.join(blocks, "_cell").withColumn("_don", own("_dons")).withColumn("_rec", every("_recs"))
+    rec = rec.join(blocks, "_cell").withColumn("_rec", own("_recs")).withColumn("_don", every("_dons"))
+    don = don.select(*[F.col(c).alias(c) for c in don.columns])  # both sides may come from one table
     schema = T.StructType([T.StructField("_rid", T.LongType()), T.StructField("_did", T.LongType()),
                            T.StructField("_dist", T.DoubleType()), T.StructField("_val", T.DoubleType())])
-    cand = rec_b.groupBy("_blk").cogroup(don_b.groupBy("_blk")).applyInPandas(
-        _knn_block(k, features, key, target), schema)
-    return merge_candidates(cand, key, target, k)
+    group = ["_cell", "_rec", "_don"]
+    return rec.groupBy(*group).cogroup(don.groupBy(*group)).applyInPandas(_knn_block(k, list(features), key, target), schema)
+
+
+def knn_fill(df: DataFrame, key: str, target: str, features: Sequence[str], k: int = 3, block_rows: int = 2000) -> DataFrame:
+    """Fill ``target`` where it is null from the k nearest rows that have it.
+
+    Distance is the mean squared difference over features present in both rows; ties go to the smaller key; the fill
+    is the mean of donor values weighted by 1 / max(d, 1e-6).  Every block of recipients meets every block of donors in
+    a task of its own, and the candidates are merged by key.  Work is exact and quadratic; ``approx_knn_fill`` compares
+    less.
+    """
+    rec, don = (side.withColumn("_cell", F.lit(0)) for side in _knn_sides(df, key, target, features))
+    return merge_candidates(_nearest_in_cells(rec, don, key, target, features, k, block_rows), key, target, k)
+
+
+def _distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Mean squared difference of each row to each centre over the features present in both."""
+    has_a, has_b = (~np.isnan(rows)).astype(float), (~np.isnan(centres)).astype(float)
+    a, b = np.nan_to_num(rows), np.nan_to_num(centres)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        found = (a ** 2 @ has_b.T + has_a @ (b ** 2).T - 2 * a @ b.T) / (has_a @ has_b.T)
+    return np.where(np.isnan(found), np.inf, found)
+
+
+def approx_knn_fill(df: DataFrame, key: str, target: str, features: Sequence[str], k: int = 3, recall: float = 0.97,
+                    cells: int = 1024, tried: int = 400, block_rows: int = 2000) -> DataFrame:
+    """``knn_fill`` that compares each recipient only with the donors of the cells around it.
+
+    One in 500 donors, up to ``cells`` of them, are cell centres, and every donor belongs to the nearest one.  How many cells to search is
+    measured: up to ``tried`` recipients are compared with all donors, and as many of the nearest cells are
+    searched as it takes for a share ``recall`` of them to find all their neighbours.  A recipient that meets fewer than
+    k donors there is compared with all of them.  Centres and tried rows are picked by a hash of their key.
+    """
+    features = list(features)
+    rec, don = map(cut_lineage, _knn_sides(df, key, target, features))
+    pick = lambda side, n: side.orderBy(F.xxhash64(F.lit("cell"), key), key).limit(n)
+    centres = pick(don, min(cells, -(-don.count() // DONORS_PER_CELL))).select(features).toPandas().to_numpy(float)
+    if not len(centres):
+        return knn_fill(df, key, target, features, k, block_rows)
+
+    def by_distance(rows: pd.DataFrame) -> np.ndarray:
+        return np.argsort(_distances(rows[features].to_numpy(float), centres), axis=1, kind="stable")
+
+    def home(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(_cell=by_distance(batch)[:, 0].astype("int32")) if len(batch) else batch.assign(_cell=0)
+
+    def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            near = by_distance(batch)[:, :reach]
+            yield batch.loc[batch.index.repeat(near.shape[1])].assign(_cell=near.ravel().astype("int32"))
+
+    with_cell = T.StructType([*don.schema.fields, T.StructField("_cell", T.IntegerType())])
+    homes = cut_lineage(don.mapInPandas(home, with_cell))
+    sample = pick(rec, tried)
+    everywhere = lambda side: side.withColumn("_cell", F.lit(0))
+    truth = _nearest_in_cells(everywhere(sample), everywhere(don), key, target, features, k, block_rows)
+    truth = truth.groupBy("_rid").agg(F.slice(F.array_sort(F.collect_list(F.struct("_dist", "_did"))), 1, k).alias("near"))
+    truth = truth.select("_rid", F.explode("near").alias("near")).select("_rid", F.col("near._did").alias(key)).join(
+        homes.select(key, "_cell"), key).groupBy("_rid").agg(F.collect_set("_cell").alias("cells")).toPandas()
+    rows = sample.toPandas().set_index(key)
+    order = by_distance(rows.loc[truth["_rid"]]) if len(truth) else np.zeros((0, len(centres)), int)
+    needed = [int(np.flatnonzero(np.isin(own, cells_)).max()) + 1 for own, cells_ in zip(order, truth["cells"])]
+    reach = int(np.quantile(needed, recall, method="higher")) if needed else 1
+
+    near = cut_lineage(_nearest_in_cells(rec.mapInPandas(around, with_cell), homes, key, target, features, k, block_rows))
+    enough = near.groupBy(F.col("_rid").alias(key)).agg(F.count("*").alias("met")).where(F.col("met") >= k)
+    rest = _nearest_in_cells(everywhere(rec.join(enough, key, "left_anti")), everywhere(don), key, target, features, k, block_rows)
+    return merge_candidates(near.union(rest), key, target, k)
 
 
 def merge_candidates(cand: DataFrame, key: str, target: str, k: int) -> DataFrame:
@@ -107,7 +179,6 @@ def merge_candidates(cand: DataFrame, key: str, target: str, k: int) -> DataFram
     return best.select(F.col("_rid").alias(key), (num / den).alias(target))
 
 
-TRIAL_BLOCK = 1000
 
 
 def trial_fills(rows: DataFrame, rates: Sequence[float], k: int = 3) -> DataFrame:

@@ -45,6 +45,11 @@ def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.knn_fill(_txns(spark, data_dir), KEY, STUDIED, KNN_FEATURES, k=3)
 
 
+def approx_impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing v17 filled from near transactions, without comparing all of them."""
+    return I.approx_knn_fill(_txns(spark, data_dir), KEY, STUDIED, KNN_FEATURES, k=3)
+
+
 def mask_values(spark: SparkSession, data_dir: str, rate: float = 0.3) -> DataFrame:
     """v17 blanked where u('mask', txn_id) < rate."""
     return R.mask_values(_txns(spark, data_dir), STUDIED, rate, KEY).select(KEY, STUDIED)

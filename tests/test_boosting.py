@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskframe.operators.boosting import Boosting, fit_boosted
-from riskframe.operators.impute import trial_fills
+from riskframe.operators.impute import approx_knn_fill, knn_fill, trial_fills
+from riskframe.operators.kernels import kernel_cross_validation
 from riskframe.operators.ordering import exact_quantiles
 from riskframe.operators.trend import lowess
 
@@ -128,3 +128,36 @@ def test_trend_of_one_pass_equals_weighted_least_squares(spark):
         reach = np.sort(distance)[15]
         weight = np.clip(1 - (distance / reach) ** 3, 0, 1) ** 3
         assert got[place] == pytest.approx(np.polyval(np.polyfit(x, y, 1, w=np.sqrt(weight)), place))
+
+
+def test_fills_from_near_cells(spark, monkeypatch):
+    monkeypatch.setattr("riskframe.operators.impute.DONORS_PER_CELL", 40)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(900, 3)) + rng.integers(0, 9, 900)[:, None] * 8
+    rows = [(k, None if k % 9 == 0 else float(x[k].sum()), *map(float, x[k])) for k in range(900)]
+    rows += [(900, None, None, 8.0, 8.0)]
+    df = spark.createDataFrame(rows, "k long, t double, a double, b double, c double")
+    exact = {r.k: r.t for r in knn_fill(df, "k", "t", ["a", "b", "c"], block_rows=70).collect()}
+    values = {k: t for k, t, *_ in rows if t is not None}
+    for k in (0, 450):
+        near = sorted((float(np.mean((x[k] - x[d]) ** 2)), d) for d in values)[:3]
+        assert exact[k] == pytest.approx(sum(values[d] / e for e, d in near) / sum(1 / e for e, _ in near))
+    found = {r.k: r.t for r in approx_knn_fill(df, "k", "t", ["a", "b", "c"], tried=50, block_rows=70).collect()}
+    assert set(found) == set(exact) == {k for k, t, *_ in rows if t is None}
+    assert np.mean([found[k] == pytest.approx(exact[k], rel=1e-9) for k in exact]) >= 0.9
+
+
+def test_kernel_classifier_bends_and_never_sees_its_fold(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(600, 2))
+    label = ((x ** 2).sum(1) > 1.4).astype(int)
+    folds = rng.integers(1, 5, (600, 2))
+    rows = [(int(label[k]), x[k].tolist(), folds[k].tolist()) for k in range(600)]
+    df = spark.createDataFrame(rows, "class int, features array<double>, folds array<int>")
+    got = kernel_cross_validation(df, 2, 4, 2, [0.5, 50.0], 0.5).toPandas()
+    assert len(got) == 600 * 2 * 2
+    for _, own in got.groupby(["repeat", "fold", "setting"]):
+        assert auc(own["score"].to_numpy(), own["label"].to_numpy()) > 0.97
+    noise = df.selectExpr("int(rand(4) < 0.5) as class", "features", "folds")
+    blind = kernel_cross_validation(noise, 2, 4, 2, [50.0], 0.5).toPandas()
+    assert abs(auc(blind["score"].to_numpy(), blind["label"].to_numpy()) - 0.5) < 0.1
