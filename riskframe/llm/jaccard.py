@@ -30,6 +30,7 @@ COORDINATES = 64
 LEAF, TILE = 32, 1024
 SCOUTS = 4
 SINGLE = 64
+BATCH_NAMES = 250_000
 DEALT = pa.schema({"bucket": pa.int32(), "names": pa.binary(), "nodes": pa.binary(), "hubs": pa.binary()})
 SETS = "doc_id bigint, text_id bigint, n_shingles bigint, node bigint, counts binary, names array<bigint>"
 
@@ -124,9 +125,17 @@ def shared_names(profiles: DataFrame, buckets: int) -> DataFrame:
     def table(schema: pa.Schema, *columns: list) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict(dict(zip(schema.names, columns)), schema)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows with a node, in runs of about ``BATCH_NAMES`` names, which bounds the memory of a task."""
         for batch in batches:
             batch = batch.filter(pc.is_valid(batch["node"]))
+            run = np.cumsum(pc.list_value_length(batch["names"]).to_numpy().astype(np.int64)) // BATCH_NAMES
+            starts = np.flatnonzero(np.diff(run, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(run)]):
+                yield batch.slice(start, end - start)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in runs(batches):
             names = batch["names"].flatten().to_numpy()
             nodes = batch["node"].to_numpy()[pc.list_parent_indices(batch["names"]).to_numpy()]
             own, least = _links(names, nodes)
