@@ -7,14 +7,16 @@ so on.  Values that are alike then compress well in the shuffle files.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET_BYTES = 16 << 20
 BROADCAST_ROWS = 1_000_000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def bucket_count(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
@@ -51,3 +53,14 @@ def by_bucket(buckets: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int,
 def small(rows: DataFrame) -> DataFrame:
     """Mark a written table of a few numbers a row for broadcast, if it really has few rows."""
     return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
+
+
+@contextmanager
+def short_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs started inside send Python at most ``rows`` rows at once, which bounds memory where rows hold whole texts."""
+    usual = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, usual)

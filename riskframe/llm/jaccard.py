@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.components import connected_components
-from riskframe.llm.exchange import bucket_count, by_bucket, pack, small, unpack_all
+from riskframe.llm.exchange import bucket_count, by_bucket, pack, short_batches, small, unpack_all
 from riskframe.llm.words import Words, mix, text_slices, window_hashes
 from riskframe.session import cut_lineage
 
@@ -31,6 +31,8 @@ LEAF, TILE = 32, 1024
 SCOUTS = 4
 SINGLE = 64
 BATCH_NAMES = 250_000
+BATCH_TEXTS = 256
+BUCKET_POINTS = 1 << 16
 DEALT = pa.schema({"bucket": pa.int32(), "names": pa.binary(), "nodes": pa.binary(), "hubs": pa.binary()})
 SETS = "doc_id bigint, text_id bigint, n_shingles bigint, node bigint, counts binary, names array<bigint>"
 
@@ -245,17 +247,28 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, per
     texts = texts.join(wanted, (F.col("doc_id").eqNullSafe(F.col("id"))) & (texts.text_id == wanted.text_id))
     texts = texts.select("node", "text")
     pairs = pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
-    return pairs.mapInArrow(compared, "a bigint, b bigint")
+    with short_batches(docs.sparkSession, BATCH_TEXTS):
+        return cut_lineage(pairs.mapInArrow(compared, "a bigint, b bigint"))
 
 
-def _mixed(shared: DataFrame, parts: DataFrame) -> DataFrame:
+def name_members(shared: DataFrame) -> DataFrame:
+    """``name, node``: all sets under each name, for one name of those that the same sets share.
+
+    Near copies meet under dozens of names.  Names are told apart by the number and the combined hash of their
+    sets, so equal ones are found without listing anyone's members, and a pair is tried once for all of them.
+    """
+    members = cut_lineage(shared.select("name", "node").union(shared.select("name", "hub")).distinct())
+    kept = members.groupBy("name").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("seal")).groupBy(
+        "n", "seal").agg(F.min("name").alias("name"))
+    return cut_lineage(members.join(kept.select("name"), "name", "left_semi"))
+
+
+def _mixed(members: DataFrame, parts: DataFrame) -> DataFrame:
     """``name, node, part``: all sets under each name that still holds several components."""
-    own, hubs = parts.toDF("node", "part"), parts.toDF("hub", "hub_part")
-    shared = shared.join(own, "node", "left").join(hubs, "hub", "left").select(
-        "name", "node", F.coalesce("part", "node").alias("part"), "hub", F.coalesce("hub_part", "hub").alias("hub_part"))
-    mixed = shared.where("part != hub_part").select("name").distinct()
-    members = shared.join(mixed, "name", "left_semi")
-    return members.select("name", "node", "part").union(members.select("name", "hub", "hub_part")).distinct()
+    members = members.join(parts.toDF("node", "part"), "node", "left").select(
+        "name", "node", F.coalesce("part", "node").alias("part"))
+    mixed = members.groupBy("name").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
+    return members.join(mixed.select("name"), "name", "left_semi")
 
 
 def _scouted(members: DataFrame) -> DataFrame:
@@ -274,16 +287,19 @@ def _unsettled(members: DataFrame, nodes: DataFrame, buckets: int, percent: int)
     """Pairs of different components that meet under a name and whose count vectors are close.
 
     A name with many sets is cut into tiles, and each pair of tiles is a group of its own.  Many small groups
-    share a bucket.
+    share a bucket.  Names with nearly the same sets mostly have the same least hash of a set, which picks the
+    bucket, so a pair that they share comes out once.  Where these are too many points, they get more buckets.
     """
-    tiles = members.groupBy("name").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    members = members.join(tiles, "name").join(nodes.select("node", "counts"), "node")
+    names = members.groupBy("name").agg(F.count("*").alias("n"), F.min(F.xxhash64("node")).alias("least"))
+    slots = names.groupBy("least").agg(F.ceil(F.sum("n") / BUCKET_POINTS).alias("slots"))
+    names = names.join(slots, "least").select("name", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"),
+                                              F.xxhash64("least", F.pmod("name", "slots")).alias("place"))
+    members = members.join(names, "name").join(nodes.select("node", "counts"), "node")
     own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
     members = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     members = members.select("name", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                             "node", "part", "counts")
-
-    members = members.withColumn("bucket", F.pmod(F.xxhash64("name", "i", "j"), F.lit(buckets)))
+                             "node", "part", "counts", "place")
+    members = members.withColumn("bucket", F.pmod(F.xxhash64("place", "i", "j"), F.lit(buckets))).drop("place")
 
     def search(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by([("name", "ascending"), ("i", "ascending"), ("j", "ascending")])
@@ -312,10 +328,11 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     shared = cut_lineage(shared_names(profiles, buckets))
     links = shared.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     parts = connected_components(verified(links, nodes, docs, size, percent))
-    tried = cut_lineage(_scouted(_mixed(shared, parts)))
+    members = name_members(shared)
+    tried = cut_lineage(_scouted(_mixed(members, parts)))
     found = verified(tried, nodes, docs, size, percent)
     parts = connected_components(parts.toDF("a", "b").union(found))
-    rest = _unsettled(_mixed(shared, parts), nodes, 4 * buckets, percent).join(tried.union(links), ["a", "b"], "left_anti")
+    rest = _unsettled(_mixed(members, parts), nodes, 4 * buckets, percent).join(tried.union(links), ["a", "b"], "left_anti")
     more = verified(rest, nodes, docs, size, percent)
     parts = connected_components(parts.toDF("a", "b").union(more))
     rows = profiles.select("doc_id", "n_shingles", "node").join(parts, "node", "left").select(
