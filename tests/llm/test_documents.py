@@ -176,6 +176,22 @@ def test_contamination(spark, docs, nothing):
     assert contamination.contaminated_documents(nothing, tests).count() == 0
 
 
+def test_short_items_and_odd_ids(spark):
+    """Short items count only whole; rows with a missing or shared id are judged by their own text."""
+    item = " ".join(f"w{k}" for k in range(15))
+    texts = [(1, "so The Cat  sat, then"), (2, "the cat ran"), (3, "the"), (None, item), (None, "clean"), (4, item),
+             (4, "clean as well"), (5, "a b c d e f g h i j k l"), (6, "a b c d e f g h i j k x l"), (7, None), (8, "")]
+    docs = spark.createDataFrame([(*row, "kept") for row in texts], "doc_id bigint, text string, item_id string")
+    tests = spark.createDataFrame([(1, item), (2, "the cat sat,"), (3, "a b c d e f g h i j k l"), (4, ""), (5, None)],
+                                  "item_id bigint, text string")
+    found = contamination.contaminated_documents(docs.select("doc_id", "text"), tests).collect()
+    assert {tuple(r) for r in found} == {(1, 2, 3), (None, 1, 13), (4, 1, 13), (5, 3, 12)} and len(found) == 4
+    kept = contamination.without_contamination(docs, tests)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {row for row in texts if row not in {
+        texts[0], (None, item), (4, item), texts[7]}}
+
+
 def test_shards(docs, rows):
     names = [f"n{k}" for k in range(7)]
     before, after = sharding.fill_table(names, 997), sharding.fill_table(names[:-1], 997)
