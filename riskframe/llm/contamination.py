@@ -54,13 +54,15 @@ def whole_items(texts: DataFrame, items: DataFrame) -> DataFrame | None:
 def passages(docs: DataFrame, tests: DataFrame) -> DataFrame:
     """``text_id, item_id, n_equal``: the passages of test items in each text, which its hash stands for."""
     tests = tests.select("item_id", word_hashes("text").alias("item"))
-    items = tests.where(F.size("item") >= WINDOW)
+    items = cut_lineage(tests.where(F.size("item") >= WINDOW))
     probes = small(cut_lineage(seeds(items, "item_id", "item").toDF("item_id", "item_at", "seed").distinct()))
     texts = docs.select(F.xxhash64("text").alias("text_id"), word_hashes("text").alias("words"))
     hits = seeds(texts, "text_id", "words").join(probes, "seed")
     hits = hits.select("text_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    aligned = docs.select(F.xxhash64("text").alias("text_id"), "text").join(small(cut_lineage(hits)), "text_id")
-    aligned = aligned.join(items, "item_id").withColumn("words", word_hashes("text"))
+    hits = small(cut_lineage(hits))
+    # Written out, as the words of a text would else be hashed again for each of its hits.
+    words = cut_lineage(texts.join(hits.select("text_id").distinct(), "text_id", "left_semi").dropDuplicates(["text_id"]))
+    aligned = words.join(hits, "text_id").join(items, "item_id")
     left, right = F.greatest(-F.col("shift"), F.lit(0)), F.greatest(F.col("shift"), F.lit(0))
     both = F.greatest(F.least(F.size("item") - left, F.size("words") - right), F.lit(0))
     equal = F.zip_with(F.slice("item", left + 1, both), F.slice("words", right + 1, both),
