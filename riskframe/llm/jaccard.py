@@ -251,6 +251,16 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, per
         return cut_lineage(pairs.mapInArrow(compared, "a bigint, b bigint"))
 
 
+def _closest(shared: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of each set and the one lesser set that it shares most names with (ties: the least set).
+
+    Near copies share many names, so this one pair mostly settles a set, and its text is compared once.
+    """
+    common = shared.groupBy("node", "hub").agg(F.count("*").alias("n"))
+    best = common.groupBy("node").agg(F.min(F.struct(-F.col("n"), "hub"))["hub"].alias("hub"))
+    return best.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+
+
 def name_members(shared: DataFrame) -> DataFrame:
     """``name, node``: all sets under each name, for one name of those that the same sets share.
 
@@ -326,7 +336,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
         F.min(F.struct("doc_id", "text_id", "counts")).alias("least")).select("node", "least.*")
     buckets = bucket_count(docs)
     shared = cut_lineage(shared_names(profiles, buckets))
-    links = shared.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    links = _closest(shared)
     parts = connected_components(verified(links, nodes, docs, size, percent))
     members = name_members(shared)
     tried = cut_lineage(_scouted(_mixed(members, parts)))
