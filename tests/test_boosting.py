@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from riskframe.operators.boosting import Boosting, fit_boosted
-from riskframe.operators.impute import approx_knn_fill, knn_fill, trial_fills
+from riskframe.operators.impute import _knn_block, approx_knn_fill, knn_fill, trial_fills
 from riskframe.operators.kernels import kernel_cross_validation
 from riskframe.operators.ordering import exact_quantiles
 from riskframe.operators.trend import lowess
@@ -54,6 +57,20 @@ def test_a_joint_fit_equals_single_fits(spark, sample):
     assert {k: s for (m, _, k), s in joint.items() if m == 2} == pytest.approx({k: s for (_, _, k), s in alone.items()}, abs=1e-5)
 
 
+def test_nearest_rows_among_many_are_found_fast():
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame(rng.normal(size=(41_000, 20)), columns=[f"f{k}" for k in range(20)]).assign(t=1.0)
+    rows.iloc[::50, 3] = np.nan
+    rows["k"] = np.arange(len(rows))
+    features, taker, giver = [f"f{k}" for k in range(20)], rows[:1000], rows[1000:]
+    start = time.process_time()
+    found = _knn_block(3, features, "k", "t")(taker, giver)
+    assert time.process_time() - start < 10
+    for row in (0, 1, 999):
+        distance = np.nanmean((giver[features].to_numpy() - taker[features].to_numpy()[row]) ** 2, axis=1)
+        assert found[found["_rid"] == row]["_did"].tolist() == (1000 + np.argsort(distance)[:3]).tolist()
+
+
 def test_own_values_of_one_feature(spark, sample):
     x, label, train = sample
     other = x.copy()
