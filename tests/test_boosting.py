@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from riskframe.operators.impute import _knn_block, approx_knn_fill, knn_fill, tr
 from riskframe.operators.kernels import kernel_cross_validation
 from riskframe.operators.ordering import exact_quantiles
 from riskframe.operators.trend import lowess
+from riskframe.session import shared_dir
 
 
 def auc(score: np.ndarray, label: np.ndarray) -> float:
@@ -57,6 +59,15 @@ def test_a_joint_fit_equals_single_fits(spark, sample):
     assert {k: s for (m, _, k), s in joint.items() if m == 2} == pytest.approx({k: s for (_, _, k), s in alone.items()}, abs=1e-5)
 
 
+def test_only_the_rows_that_scores_are_read_from_stay_written(spark, sample):
+    x, label, train = sample
+    folder = Path(shared_dir(spark), "riskframe", "boosted_rows")
+    before = set(folder.glob("*"))
+    found = fit_boosted(frame(spark, x, label, train), 3, Boosting((5, 30), 1))
+    assert len(set(folder.glob("*")) - before) == 2
+    assert len(scores(found)) == 2 * (~train).sum()
+
+
 def test_nearest_rows_among_many_are_found_fast():
     rng = np.random.default_rng(3)
     rows = pd.DataFrame(rng.normal(size=(41_000, 20)), columns=[f"f{k}" for k in range(20)]).assign(t=1.0)
