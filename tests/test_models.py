@@ -8,6 +8,7 @@ import os
 import numpy as np
 
 from riskframe.operators import manifest as MF
+from riskframe.operators import resampling
 from riskframe.operators.resampling import bootstrap_logistic
 from riskframe.operators.sampling import bootstrap_samples
 from riskframe.plans import screening
@@ -55,6 +56,17 @@ def test_importances_sum_to_one_and_find_the_signal(spark, sf01):
     assert {"grade", "sub_grade", "int_rate"} & {r.source_column for r in rows[:5]}
 
 
+def test_resampled_regressions_start_near_their_maxima(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    x = random.normal(size=4000)
+    y = (random.uniform(size=4000) < 1 / (1 + np.exp(6 - 2 * x))).astype(int)
+    df = spark.createDataFrame([(k, float(a), int(b)) for k, (a, b) in enumerate(zip(x, y))], "k bigint, x double, y int")
+    passes, add_up = [], resampling._per_trial
+    monkeypatch.setattr(resampling, "_per_trial", lambda rows, trials, *rest: passes.append(trials) or add_up(rows, trials, *rest))
+    assert all(f.coef > 0 for f in bootstrap_logistic(df, "k", "x", "y", 10).collect())
+    assert passes.count(10) <= 8
+
+
 def test_resampled_regressions(spark):
     random = np.random.default_rng(5)
     x = random.normal(size=60)
