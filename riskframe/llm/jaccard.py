@@ -4,8 +4,8 @@
 2. Hashes are dealt into groups.  If two sets are similar, they differ in at most ``r`` shingles, so of any
    ``r + 1`` groups at least one has the same content in both.  Each set therefore names the contents of its
    first ``r + 1`` groups that are not empty, and similar sets always meet under one name.
-3. Under each name every set is compared with the least one, then with a few others.  Near copies thus fall
-   into one component without listing their pairs.
+3. Every set is compared with the lesser set that it shares most names with, then with a few others under each
+   name.  Near copies thus fall into one component without listing their pairs.
 4. Where a name still holds several components, the sets' group counts are points in an R-tree.  The overlap of
    two sets is at most the sum of the smaller counts, which skips most pairs; the rest are compared exactly.
 """
