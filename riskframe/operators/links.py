@@ -84,6 +84,7 @@ DEFAULT_CONFIG = LinkConfig()
 
 
 HUB_SALTS = 64
+EDGES_PER_TASK = 20_000
 
 
 # ---------------------------------------------------------------------------
@@ -299,8 +300,13 @@ def _min_day_gap(a: Column, b: Column, t: Column) -> Column:
     return F.aggregate(merged, init, step, lambda acc: acc["gap"])
 
 
-def matches(seeds: DataFrame, linkable: DataFrame) -> DataFrame:
-    """One row per (seed, time, linked entity, shared value) with the value's day gap."""
+def matches(seeds: DataFrame, linkable: DataFrame, parts: int) -> DataFrame:
+    """One row per (seed, time, linked entity, shared value) with the value's day gap.
+
+    A value of a few hundred holders makes far more rows than it has, so the join is cut into ``parts`` tasks
+    instead of by the size of what it reads.
+    """
+    seeds, linkable = (side.repartition(parts, "attribute", "attr_value") for side in (seeds, linkable))
     o = linkable.select(
         F.col("entity_id").alias("linked_id"), "attribute", "attr_value",
         F.col("first_start").alias("l_first"), F.col("starts").alias("l_starts"))
@@ -488,7 +494,7 @@ class LinkStages:
 
 def link_stages(spine: DataFrame, edges: DataFrame, stop: DataFrame,
                 config: LinkConfig = DEFAULT_CONFIG, horizon: Column | None = None) -> LinkStages:
-    """Build the lazy plan of the link job up to the pair rows."""
+    """Build the lazy plan of the link job up to the pair rows; only the edges are counted at once."""
     if horizon is None:
         horizon = spine_horizon(spine)
     usable = usable_edges(edges, stop, horizon, config)
@@ -497,7 +503,8 @@ def link_stages(spine: DataFrame, edges: DataFrame, stop: DataFrame,
     linkable = linkable_values(values, config)
     spine_d = distinct_spine(spine)
     seeds = edges_as_of(spine_d, linkable)
-    m = matches(seeds, linkable)
+    tasks = edges.sparkSession.sparkContext.defaultParallelism + edges.count() // EDGES_PER_TASK
+    m = matches(seeds, linkable, tasks)
     pairs = link_pairs(m, config)
     return LinkStages(usable, clean, values, linkable, spine_d, seeds, m, pairs)
 

@@ -156,6 +156,15 @@ def test_as_of_degree_ignores_future_edges(spark):
     assert a["link_ct"] == b["link_ct"] == 1
 
 
+def test_link_join_gets_more_tasks_as_edges_grow(spark, monkeypatch):
+    monkeypatch.setattr(L, "EDGES_PER_TASK", 5)
+    edges = [_edge(i, "device", None, f"d{i % 60}", TS(2019, 1, 1)) for i in range(1, 121)]
+    e, _, stop, sp = _link_inputs(spark, edges, [], [(i, TS(2020, 1, 1)) for i in range(1, 121)])
+    matches = L.link_stages(sp, e, stop).matches
+    assert matches.rdd.getNumPartitions() >= 24
+    assert matches.count() == 120
+
+
 def test_ordered_scan_numbers_rows_of_a_null_group(spark):
     rows = [(None if k % 2 else "a", k, float(k)) for k in range(40)]
     df = spark.createDataFrame(rows, "g string, k int, x double").repartition(4)
