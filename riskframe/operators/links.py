@@ -181,45 +181,32 @@ def shared_entity_values(values: DataFrame, config: LinkConfig = DEFAULT_CONFIG)
     return rest.join(keep.select(*key), key, "left_semi")
 
 
-def holder_cutoffs(values: DataFrame, config: LinkConfig = DEFAULT_CONFIG) -> DataFrame:
-    """For values that ever reach ``max_entities + 1`` holders: the time that holder appears.
+def early_holders(values: DataFrame, config: LinkConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Of values that ever reach ``max_entities + 1`` holders: the holders before that one, who may link until then.
 
-    A value links at time t only while fewer than ``max_entities + 1`` entities held it
-    before t, i.e. while t <= cutoff.  The search works on per-day holder counts (bounded by
-    the number of days) and ranks holders only within the crossing day, so no task sees all
-    holders of a hub value.
+    A value links at time t only while fewer than ``max_entities + 1`` entities held it before t, i.e. while
+    t <= cutoff, the first start of that holder.  Hub holders are spread over ``HUB_SALTS`` groups, and only the
+    first ones of each group are ranked together, so no task sees all holders of a hub value.
     """
     limit = config.max_entities + 1
-    deg = value_degree(values).where(F.col("n_entities") >= limit)
-    hub = values.join(deg.select("attribute", "attr_value"), ["attribute", "attr_value"], "left_semi")
-    per_day = hub.groupBy("attribute", "attr_value", F.to_date("first_start").alias("day")).agg(
-        F.count("*").alias("n"))
-    w = Window.partitionBy("attribute", "attr_value").orderBy("day")
-    per_day = per_day.withColumn("cum", F.sum("n").over(w))
-    crossing = (per_day.where((F.col("cum") >= limit) & (F.col("cum") - F.col("n") < limit))
-                .select("attribute", "attr_value", "day",
-                        (F.lit(limit) - (F.col("cum") - F.col("n"))).alias("rank_needed")))
-    in_day = hub.withColumn("day", F.to_date("first_start")).join(
-        crossing, ["attribute", "attr_value", "day"])
-    wr = Window.partitionBy("attribute", "attr_value").orderBy("first_start", "entity_id")
-    ranked = in_day.withColumn("r", F.row_number().over(wr))
-    return ranked.where(F.col("r") == F.col("rank_needed")).select(
-        "attribute", "attr_value", F.col("first_start").alias("cutoff"))
+    key = ["attribute", "attr_value"]
+    salts = F.explode(F.sequence(F.lit(0), F.lit(HUB_SALTS - 1)))
+    hubs = value_degree(values).where(F.col("n_entities") >= limit).select(*key, salts.alias("salt"))
+    held = values.withColumn("salt", F.pmod(F.xxhash64("entity_id"), F.lit(HUB_SALTS)).cast("int")).join(
+        hubs, [*key, "salt"], "left_semi")
+    for group in ([*key, "salt"], key):
+        order = Window.partitionBy(*group).orderBy("first_start", "entity_id")
+        held = held.withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit)
+    last = F.max("first_start").over(Window.partitionBy(*key))
+    return held.withColumn("cutoff", last).where("first_start < cutoff").select(*values.columns, "cutoff")
 
 
 def linkable_values(values: DataFrame, config: LinkConfig = DEFAULT_CONFIG) -> DataFrame:
     """Entity values that can take part in a link, with an optional per-value ``cutoff``."""
-    if config.degree == "horizon":
-        return shared_entity_values(values, config).withColumn(
-            "cutoff", F.lit(None).cast("timestamp"))
-    if config.degree != "as_of":
+    if config.degree not in ("horizon", "as_of"):
         raise ValueError(f"unknown degree mode {config.degree!r}")
-    deg = value_degree(values).where(F.col("n_entities") >= config.min_entities)
-    multi = values.join(deg.select("attribute", "attr_value"), ["attribute", "attr_value"], "left_semi")
-    cut = holder_cutoffs(values, config)
-    out = multi.join(cut, ["attribute", "attr_value"], "left")
-    # A holder whose first start is at or after the cutoff can never link.
-    return out.where(F.col("cutoff").isNull() | (F.col("first_start") < F.col("cutoff")))
+    shared = shared_entity_values(values, config).withColumn("cutoff", F.lit(None).cast("timestamp"))
+    return shared if config.degree == "horizon" else shared.unionByName(early_holders(values, config))
 
 
 # ---------------------------------------------------------------------------

@@ -165,6 +165,17 @@ def test_link_join_gets_more_tasks_as_edges_grow(spark, monkeypatch):
     assert matches.count() == 120
 
 
+def test_holders_of_a_hub_value_link_until_it_is_full(spark):
+    edges = [_edge(i, "device", None, "hub", TS(2019, 1, 1 + i % 20)) for i in range(1, 101)]
+    edges += [_edge(i, "url", None, "u", TS(2019, 1, i)) for i in (1, 2, 3)] + [_edge(1, "url", None, "own", TS(2019, 1, 1))]
+    e, _, stop, _ = _link_inputs(spark, edges, [], [])
+    found = L.linkable_values(L.entity_values(L.usable_edges(e, stop)), L.LinkConfig(degree="as_of", max_entities=11)).collect()
+    # the twelfth holder begins on the third day
+    assert {r.entity_id for r in found if r.attr_value == "hub"} == {i for i in range(1, 101) if i % 20 < 2}
+    assert {r.cutoff for r in found if r.attr_value == "hub"} == {TS(2019, 1, 3)}
+    assert {(r.entity_id, r.cutoff) for r in found if r.attr_value != "hub"} == {(1, None), (2, None), (3, None)}
+
+
 def test_ordered_scan_numbers_rows_of_a_null_group(spark):
     rows = [(None if k % 2 else "a", k, float(k)) for k in range(40)]
     df = spark.createDataFrame(rows, "g string, k int, x double").repartition(4)
