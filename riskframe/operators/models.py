@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from riskframe.operators import metrics as M
 
 SEED = 42
+# Cells of the feature matrix that one task of a tree fit holds.
+TASK_CELLS = 4_000_000
 
 
 def assembler(features: Sequence[str]) -> VectorAssembler:
@@ -45,8 +47,21 @@ def boosted_regressor(seed: int = SEED, **kw) -> GBTRegressor:
     return GBTRegressor(seed=seed, labelCol="label", **kw)
 
 
+def spread_rows(train: DataFrame, features: Sequence[str] = ()) -> DataFrame:
+    """Deal many rows to more tasks than their files would get.
+
+    Sparse vectors take little room in files, but a tree fit keeps a number for every feature of every row and reads
+    them again at each level.
+    """
+    first = None if features else train.select("features").first()
+    width = len(features) or (first["features"].size if first else 0)
+    tasks = -(-train.count() * width // TASK_CELLS)
+    return train.repartition(tasks) if tasks > train.sparkSession.sparkContext.defaultParallelism else train
+
+
 def fit(estimator, train: DataFrame, features: Sequence[str] = ()) -> PipelineModel:
     """Fit ``estimator`` after assembling ``features``, if any are named, into the vector ``features``."""
+    train = spread_rows(train, features)
     return Pipeline(stages=[*([assembler(features)] if features else []), estimator]).fit(train)
 
 

@@ -8,6 +8,7 @@ import os
 import numpy as np
 
 from riskframe.operators import manifest as MF
+from riskframe.operators import models
 from riskframe.operators import resampling
 from riskframe.operators.resampling import bootstrap_logistic
 from riskframe.operators.sampling import bootstrap_samples
@@ -36,6 +37,16 @@ def test_vectors_hold_the_cells_and_rows_without_any(spark, tmp_path):
     assert {r.k: r.features.toArray().tolist() for r in rows} == {1: [0, 0], 2: [1, 1], 3: [0.5, 0]}
 
 
+def test_fits_deal_wide_rows_to_more_tasks(spark, tmp_path, monkeypatch):
+    df = spark.range(600).selectExpr("id as k", "double(id % 7) as label", "'train' as part", "double(id) as x", "double(id % 5) as y")
+    rows = MF.write_vectors(MF.build_design(df, "k", ["x", "y"], []), "k", str(tmp_path / "vectors"))
+    seen, fitted = [], models.Pipeline.fit
+    monkeypatch.setattr(models, "TASK_CELLS", 100)
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, train: seen.append(train.rdd.getNumPartitions()) or fitted(self, train))
+    model = models.fit(models.boosted_regressor(maxIter=2), rows)
+    assert seen == [12] and model.transform(rows).count() == 600
+
+
 def test_screening_by_label_kind(spark, sf001, tmp_path):
     df = read_table(spark, sf001, "loan_apps")
     others = {"bad_loan": "ignore", "loss_amount": "ignore", "loan_status": "ignore", "app_id": "identifier"}
