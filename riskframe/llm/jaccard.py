@@ -32,6 +32,7 @@ SCOUTS = 4
 SINGLE = 64
 BATCH_NAMES = 250_000
 BATCH_TEXTS = 256
+BATCH_PAIRS = 8192
 BUCKET_POINTS = 1 << 16
 DEALT = pa.schema({"bucket": pa.int32(), "names": pa.binary(), "nodes": pa.binary(), "hubs": pa.binary()})
 SETS = "doc_id bigint, text_id bigint, n_shingles bigint, node bigint, counts binary, names array<bigint>"
@@ -168,15 +169,15 @@ def close_points(counts: np.ndarray, labels: np.ndarray, percent: int) -> Iterat
     The points are packed into leaves by size and then by their largest coordinate.  For two leaves the
     componentwise largest counts bound the overlap of every pair in them, so most leaf pairs end there.
     """
-    sizes = counts.sum(axis=1)
+    sizes = counts.sum(axis=1, dtype=np.int64)
     order = np.lexsort((counts.argmax(axis=1), sizes))
     leaves = [order[i:i + LEAF] for i in range(0, len(order), LEAF)]
     high = np.array([counts[leaf].max(axis=0) for leaf in leaves])
     least = np.array([sizes[leaf].min() for leaf in leaves])
     for i, leaf in enumerate(leaves):
-        bound = np.minimum(high[i], high[i:]).sum(axis=1)
+        bound = _overlap(high[i], high[i:])
         for j in i + np.flatnonzero(similar(bound, least[i], least[i:], percent)):
-            common = np.minimum(counts[leaf][:, None], counts[leaves[j]][None]).sum(axis=2)
+            common = _overlap(counts[leaf][:, None], counts[leaves[j]][None])
             near = similar(common, sizes[leaf][:, None], sizes[leaves[j]][None], percent)
             near &= labels[leaf][:, None] != labels[leaves[j]][None]
             a, b = np.nonzero(near)
@@ -189,7 +190,7 @@ def close_in_groups(groups: np.ndarray, nodes: np.ndarray, labels: np.ndarray, c
 
     A group that fits one leaf needs no tree.  All such groups are paired at once, neighbours first.
     """
-    sizes = counts.sum(axis=1)
+    sizes = counts.sum(axis=1, dtype=np.int64)
     starts = np.flatnonzero(np.diff(groups, prepend=-1))
     members = np.diff(np.append(starts, len(groups)))
     found = [np.zeros((0, 2), np.int64)]
@@ -203,15 +204,20 @@ def close_in_groups(groups: np.ndarray, nodes: np.ndarray, labels: np.ndarray, c
         b = a + shift
         pairs = np.stack([np.minimum(nodes[a], nodes[b]), np.maximum(nodes[a], nodes[b])], axis=1)
         _, once = np.unique(pairs, axis=0, return_index=True)
-        a, b = a[once], b[once]
-        near = similar(np.minimum(counts[a], counts[b]).sum(axis=1), sizes[a], sizes[b], percent)
-        found.append(pairs[once][near])
+        for some in np.split(once, range(BATCH_PAIRS, len(once), BATCH_PAIRS)):  # bounds the memory of their counts
+            near = similar(_overlap(counts[a[some]], counts[b[some]]), sizes[a[some]], sizes[b[some]], percent)
+            found.append(pairs[some][near])
     pairs = np.concatenate(found)
     return np.unique(np.sort(pairs, axis=1), axis=0)
 
 
 def _points(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, COORDINATES).astype(np.int64)
+    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, COORDINATES)
+
+
+def _overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum of the smaller counts of two sets, which their common shingles do not exceed."""
+    return np.minimum(a, b).sum(axis=-1, dtype=np.int64)
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -223,7 +229,7 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, per
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = _points(batch["a_counts"]), _points(batch["b_counts"])
-            near = similar(np.minimum(a, b).sum(axis=1), a.sum(axis=1), b.sum(axis=1), percent)
+            near = similar(_overlap(a, b), a.sum(axis=1, dtype=np.int64), b.sum(axis=1, dtype=np.int64), percent)
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

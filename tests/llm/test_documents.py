@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -71,6 +72,20 @@ def test_similar_documents(docs, rows):
     assert {r.doc_id for r in kept.collect()} - {None} == {m for _, _, m in expected}
 
 
+def test_search_for_near_sets_holds_few_counts_at_once():
+    random_state = np.random.default_rng(1)
+    counts = np.repeat(random_state.poisson(3, (3000, jaccard.COORDINATES)), 16, axis=0)
+    counts = (counts + (random_state.random(counts.shape) < 0.1)).astype("<u4")
+    nodes = random_state.permutation(len(counts))
+    column = pa.array([row.tobytes() for row in counts], pa.binary())
+    tracemalloc.start()
+    pairs = jaccard.close_in_groups(np.repeat(np.arange(3000), 16), nodes, nodes, jaccard._points(column), 85)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(pairs) == 3000 * 16 * 15 // 2
+    assert peak < 6 * column.nbytes
+
+
 def test_pipeline_drops_near_copies(spark):
     """Of 500 words, 40 in one stretch or 11 scattered ones differ from the first text; 60 in one stretch are too many."""
     whole = [f"w{k}" for k in range(500)]
