@@ -52,6 +52,16 @@ def individual_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.join(sizes, "group_id").select("entity_id", "group_id", "group_size", "bad_ct")
 
 
+def numbered_values(held: DataFrame) -> DataFrame:
+    """``entity_id, value, others``: each distinct value as a number, and how many other entities hold it.
+
+    Passes over the links then move and sort two numbers a row instead of texts.
+    """
+    rows = cut_lineage(held.withColumn("row", F.monotonically_increasing_id()))
+    holders = Window.partitionBy("attribute", "attr_value")
+    return cut_lineage(rows.select("entity_id", F.min("row").over(holders).alias("value"), (F.count("*").over(holders) - 1).alias("others")))
+
+
 def network_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close each merchant is to merchants in bad standing, through any number of shared values.
 
@@ -61,20 +71,19 @@ def network_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     edges, status, stop, spine = (read_table(spark, data_dir, name) for name in (
         "merchant_edges", "merchant_status", "stop_values", "link_spine"))
     primary = [a for a in L.ATTRIBUTES if a != L.DEFAULT_CONFIG.secondary_attribute]
-    held = cut_lineage(L.shared_entity_values(L.usable_edges(edges, stop, L.spine_horizon(spine)).select(
-        "entity_id", "attribute", "attr_value").distinct()).where(F.col("attribute").isin(primary)).select(
-        "entity_id", F.struct("attribute", "attr_value").alias("value")))
+    usable = cut_lineage(L.usable_edges(edges, stop, L.spine_horizon(spine)).select("entity_id", "attribute", "attr_value").distinct())
+    held = numbered_values(L.shared_entity_values(usable).where(F.col("attribute").isin(primary)))
     bad = bad_merchants(status, spine).withColumn("bad", F.lit(1))
     own = cut_lineage(held.select("entity_id").distinct().join(bad, "entity_id", "left").select(
         "entity_id", F.coalesce("bad", F.lit(0)).alias("bad")))
     holders = Window.partitionBy("value")
-    others = (F.sum("risk").over(holders) - F.col("risk")) / (F.count("*").over(holders) - 1)
+    mean = (F.sum("risk").over(holders) - F.col("risk")) / F.col("others")
     risks, growth = own.select("entity_id", "bad", (0.5 * F.col("bad")).alias("risk")), 1.0
     while growth > RISK_TOLERANCE:
         for _ in range(PASSES_PER_WRITE):
-            around = held.join(risks, "entity_id").select("entity_id", "bad", "risk", others.alias("others"))
+            around = held.join(risks, "entity_id").select("entity_id", "bad", "risk", mean.alias("mean"))
             risks = around.groupBy("entity_id", "bad").agg(
-                (0.5 * F.col("bad") + 0.5 * F.avg("others")).alias("risk"), F.first("risk").alias("before"))
+                (0.5 * F.col("bad") + 0.5 * F.avg("mean")).alias("risk"), F.first("risk").alias("before"))
         risks = cut_lineage(risks)
         growth = risks.agg(F.max(F.try_divide(F.col("risk") - F.col("before"), F.col("risk")))).first()[0] or 0.0
     return risks.select("entity_id", "bad", "risk")

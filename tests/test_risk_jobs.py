@@ -146,3 +146,12 @@ def test_calibration(spark):
         for k, s in list(enumerate(scores))[::7]:
             best = max(min(mean(i, j) for j in range(k, len(scores))) for i in range(k + 1))
             assert got[model, s] == (n[k], pytest.approx(best))
+
+
+def test_shared_values_are_numbered_with_their_other_holders(spark):
+    held = spark.createDataFrame([(1, "url", "a"), (2, "url", "a"), (3, "url", "a"), (1, "email", "a"), (3, "email", "a")],
+                                 "entity_id bigint, attribute string, attr_value string").repartition(3)
+    found = {}
+    for row in merchants.numbered_values(held).collect():
+        found.setdefault((row.value, row.others), set()).add(row.entity_id)
+    assert sorted((others, sorted(who)) for (_, others), who in found.items()) == [(1, [1, 3]), (2, [1, 2, 3])]
