@@ -125,6 +125,22 @@ def test_trial_fills_equal_a_search_of_all_rows(spark, monkeypatch):
     assert got == pytest.approx(expected)
 
 
+def test_trial_fills_meet_the_donors_of_every_block(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame(
+        [(k, float(k), rng.integers(0, 4, 3).astype(float).tolist(), [True], [float(rng.random())]) for k in range(90)],
+        "key long, target double, others array<double>, in_train array<boolean>, mask array<double>")
+    fills = lambda: {(r.key, slot): v for r in trial_fills(rows, [0.3, 0.9]).collect() for slot, v in r.fills.items()}
+    whole = fills()
+    monkeypatch.setattr("riskframe.operators.impute.TRIAL_BLOCK", 20)
+    monkeypatch.setattr("riskframe.operators.impute.FIRST_DONORS", 6)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert fills() == pytest.approx(whole) and len(whole) > 90
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_quantiles_by_rank(spark):
     rng = np.random.default_rng(3)
     groups = {"a": rng.integers(0, 5, 101) * 1.0, "b": rng.normal(size=50), None: np.array([7.0]), "c": np.array([1.0, 2.0])}
