@@ -131,12 +131,12 @@ def test_trial_fills_meet_the_donors_of_every_block(spark, monkeypatch):
         [(k, float(k), rng.integers(0, 4, 3).astype(float).tolist(), [True], [float(rng.random())]) for k in range(90)],
         "key long, target double, others array<double>, in_train array<boolean>, mask array<double>")
     fills = lambda: {(r.key, slot): v for r in trial_fills(rows, [0.3, 0.9]).collect() for slot, v in r.fills.items()}
-    whole = fills()
+    whole, blanked = fills(), sum(r["mask"][0] < rate for r in rows.collect() for rate in (0.3, 0.9))
     monkeypatch.setattr("riskframe.operators.impute.TRIAL_BLOCK", 20)
     monkeypatch.setattr("riskframe.operators.impute.FIRST_DONORS", 6)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        assert fills() == pytest.approx(whole) and len(whole) > 90
+        assert fills() == pytest.approx(whole) and len(whole) == blanked
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
