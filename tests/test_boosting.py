@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskframe.operators import impute
 from riskframe.operators.boosting import Boosting, fit_boosted
 from riskframe.operators.impute import _knn_block, approx_knn_fill, knn_fill, trial_fills
 from riskframe.operators.kernels import kernel_cross_validation
@@ -191,6 +192,20 @@ def test_fills_from_near_cells(spark, monkeypatch):
     assert np.mean([found[k] == pytest.approx(exact[k], rel=1e-9) for k in exact]) >= 0.9
 
 
+def test_near_cells_follow_the_widest_feature(spark, monkeypatch):
+    monkeypatch.setattr("riskframe.operators.impute.DONORS_PER_CELL", 100)
+    searched, search = [], impute._nearest_in_cells
+    monkeypatch.setattr(impute, "_nearest_in_cells", lambda rec, *rest: searched.append(rec.count()) or search(rec, *rest))
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(3000, 9)) * [300, *[1] * 8]
+    x[rng.random(3000) < 0.01, 0] = np.nan
+    names = [f"f{k}" for k in range(9)]
+    df = spark.createDataFrame(pd.DataFrame(x, columns=names).assign(k=range(3000), t=np.where(np.arange(3000) % 10, x[:, 1], np.nan)))
+    found, exact = ({r.k: r.t for r in fill(df, "k", "t", names).collect()} for fill in (approx_knn_fill, knn_fill))
+    assert len(found) == 300 and np.mean([found[k] == pytest.approx(exact[k], rel=1e-9) for k in exact]) >= 0.9
+    assert searched[1] <= 4 * 300  # a few of 27 cells for each row
+
+
 def test_kernel_classifier_bends_and_never_sees_its_fold(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(600, 2))
