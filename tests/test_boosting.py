@@ -142,6 +142,27 @@ def test_trial_fills_meet_the_donors_of_every_block(spark, monkeypatch):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
+def test_trial_fills_keep_only_donors_within_reach(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = spark.createDataFrame(
+        [(k, float(k), rng.normal(size=3).tolist(), [True], [float(rng.random())]) for k in range(900)],
+        "key long, target double, others array<double>, in_train array<boolean>, mask array<double>")
+    fills = lambda: {(r.key, slot): v for r in trial_fills(rows, [0.2, 0.9]).collect() for slot, v in r.fills.items()}
+    monkeypatch.setattr(impute, "FIRST_DONORS", 900)
+    whole, kept, search = fills(), [], impute._donors_within_reach
+    monkeypatch.setattr(impute, "FIRST_DONORS", 20)
+    monkeypatch.setattr(impute, "TRIAL_BLOCK", 100)
+
+    def counted(takers, *rest):
+        near = search(takers, *rest)
+        kept.append(near.selectExpr("sum(length(near)) / count(distinct key) / 25").first()[0])
+        return near
+
+    monkeypatch.setattr(impute, "_donors_within_reach", counted)
+    assert fills() == pytest.approx(whole)
+    assert 15 < kept[0] < 25 and len(kept) > 1
+
+
 def test_quantiles_by_rank(spark):
     rng = np.random.default_rng(3)
     groups = {"a": rng.integers(0, 5, 101) * 1.0, "b": rng.normal(size=50), None: np.array([7.0]), "c": np.array([1.0, 2.0])}
