@@ -7,7 +7,8 @@
 3. Every set is compared with the lesser set that it shares most names with, then with a few others under each
    name.  Near copies thus fall into one component without listing their pairs.
 4. Where a name still holds several components, the sets' group counts are points in an R-tree.  The overlap of
-   two sets is at most the sum of the smaller counts, which skips most pairs; the rest are compared exactly.
+   two sets is at most the sum of the smaller counts, which skips most pairs.  Sets that remain close to another
+   are sent whole to the task that compares them, and only links that join two components leave it.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ SINGLE = 64
 BATCH_NAMES = 250_000
 BATCH_TEXTS = 256
 BATCH_PAIRS = 8192
-BUCKET_POINTS = 1 << 16
+BUCKET_POINTS = 1 << 14
 DEALT = pa.schema({"bucket": pa.int32(), "names": pa.binary(), "nodes": pa.binary(), "hubs": pa.binary()})
+CLOSE = "bucket int, node bigint, part bigint, counts binary, groups array<int>"
 SETS = "doc_id bigint, text_id bigint, n_shingles bigint, node bigint, counts binary, names array<bigint>"
 
 
@@ -186,29 +188,58 @@ def close_points(counts: np.ndarray, labels: np.ndarray, percent: int) -> Iterat
 
 def close_in_groups(groups: np.ndarray, nodes: np.ndarray, labels: np.ndarray, counts: np.ndarray,
                     percent: int) -> np.ndarray:
-    """Distinct pairs of nodes from ``close_points`` of every group; ``groups`` must be sorted.
+    """Distinct pairs of nodes with different labels and close counts in groups of at most ``LEAF`` points.
 
-    A group that fits one leaf needs no tree.  All such groups are paired at once, neighbours first.
+    ``groups`` must be sorted.  Such groups need no tree: all are paired at once, neighbours first.
     """
     sizes = counts.sum(axis=1, dtype=np.int64)
-    starts = np.flatnonzero(np.diff(groups, prepend=-1))
-    members = np.diff(np.append(starts, len(groups)))
     found = [np.zeros((0, 2), np.int64)]
-    for start, n in zip(starts[members > LEAF], members[members > LEAF]):
-        own = slice(start, start + n)
-        for a, b in close_points(counts[own], labels[own], percent):
-            found.append(np.stack([nodes[own][a], nodes[own][b]], axis=1))
-    in_leaf = np.repeat(members <= LEAF, members)
-    for shift in range(1, min(LEAF, members.max(initial=0))):
-        a = np.flatnonzero((groups[:-shift] == groups[shift:]) & (labels[:-shift] != labels[shift:]) & in_leaf[shift:])
+    for shift in range(1, min(LEAF, len(groups))):
+        a = np.flatnonzero((groups[:-shift] == groups[shift:]) & (labels[:-shift] != labels[shift:]))
         b = a + shift
         pairs = np.stack([np.minimum(nodes[a], nodes[b]), np.maximum(nodes[a], nodes[b])], axis=1)
         _, once = np.unique(pairs, axis=0, return_index=True)
         for some in np.split(once, range(BATCH_PAIRS, len(once), BATCH_PAIRS)):  # bounds the memory of their counts
             near = similar(_overlap(counts[a[some]], counts[b[some]]), sizes[a[some]], sizes[b[some]], percent)
             found.append(pairs[some][near])
-    pairs = np.concatenate(found)
-    return np.unique(np.sort(pairs, axis=1), axis=0)
+    return np.unique(np.concatenate(found), axis=0)
+
+
+def close_pairs(groups: np.ndarray, nodes: np.ndarray, labels: np.ndarray, counts: np.ndarray,
+                percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of nodes with different labels and close counts in any of the sorted ``groups``, a few at a time."""
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    members = np.diff(np.append(starts, len(groups)))
+    few = np.repeat(members <= LEAF, members)
+    pairs = close_in_groups(groups[few], nodes[few], labels[few], counts[few], percent)
+    yield pairs[:, 0], pairs[:, 1]
+    for start, n in zip(starts[members > LEAF], members[members > LEAF]):
+        own = slice(start, start + n)
+        for a, b in close_points(counts[own], labels[own], percent):
+            yield nodes[own][a], nodes[own][b]
+
+
+def joining_links(pairs: Iterator[tuple[np.ndarray, np.ndarray]], sets: list[np.ndarray], labels: np.ndarray,
+                  percent: int) -> list[tuple[int, int]]:
+    """Those of the ``pairs`` of similar sets that join two labels not yet joined; there are fewer than labels."""
+    ends = np.cumsum([len(items) for items in sets])
+    distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
+    sets, marked = np.split(places.astype(np.int32), ends[:-1]), np.zeros(len(distinct), bool)
+    labels, links = labels.copy(), []
+    for left, right in pairs:
+        order = np.argsort(left, kind="stable")
+        left, right = left[order], right[order]
+        starts = np.flatnonzero(np.diff(left, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(left)]):
+            a = left[start]
+            marked[sets[a]] = True
+            for b in right[start:end][labels[right[start:end]] != labels[a]]:
+                if labels[a] != labels[b] and similar(
+                        np.count_nonzero(marked[sets[b]]), len(sets[a]), len(sets[b]), percent):
+                    links.append((int(a), int(b)))
+                    labels[labels == labels[b]] = labels[a]
+            marked[sets[a]] = False
+    return links
 
 
 def _points(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -220,6 +251,15 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.minimum(a, b).sum(axis=-1, dtype=np.int64)
 
 
+def _texts(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, text``: the text of one document of each wanted node."""
+    wanted = wanted.distinct().join(nodes, "node")
+    wanted = small(cut_lineage(wanted.select("node", F.col("doc_id").alias("id"), "text_id")))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+    texts = texts.join(wanted, (F.col("doc_id").eqNullSafe(F.col("id"))) & (texts.text_id == wanted.text_id))
+    return texts.select("node", "text")
+
+
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The node pairs ``(a, b)`` whose whole sets are similar.
 
@@ -247,11 +287,7 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, per
     points = nodes.select("node", "counts")
     pairs = pairs.join(points.toDF("a", "a_counts"), "a").join(points.toDF("b", "b_counts"), "b")
     pairs = cut_lineage(pairs.mapInArrow(bounded, "a bigint, b bigint"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    wanted = small(cut_lineage(wanted.select("node", F.col("doc_id").alias("id"), "text_id")))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
-    texts = texts.join(wanted, (F.col("doc_id").eqNullSafe(F.col("id"))) & (texts.text_id == wanted.text_id))
-    texts = texts.select("node", "text")
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs)
     pairs = pairs.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
     with short_batches(docs.sparkSession, BATCH_TEXTS):
         return cut_lineage(pairs.mapInArrow(compared, "a bigint, b bigint"))
@@ -300,11 +336,11 @@ def _scouted(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, nodes: DataFrame, buckets: int, percent: int) -> DataFrame:
-    """Pairs of different components that meet under a name and whose count vectors are close.
+    """Sets with close count vectors to one of another component under a name: a row for each bucket and set.
 
     A name with many sets is cut into tiles, and each pair of tiles is a group of its own.  Many small groups
     share a bucket.  Names with nearly the same sets mostly have the same least hash of a set, which picks the
-    bucket, so a pair that they share comes out once.  Where these are too many points, they get more buckets.
+    bucket, so a set that they share comes out once.  Where these are too many points, they get more buckets.
     """
     names = members.groupBy("name").agg(F.count("*").alias("n"), F.min(F.xxhash64("node")).alias("least"))
     slots = names.groupBy("least").agg(F.ceil(F.sum("n") / BUCKET_POINTS).alias("slots"))
@@ -321,11 +357,47 @@ def _unsettled(members: DataFrame, nodes: DataFrame, buckets: int, percent: int)
         bucket = bucket.sort_by([("name", "ascending"), ("i", "ascending"), ("j", "ascending")])
         keys = np.stack([bucket[c].to_numpy() for c in ("name", "i", "j")], axis=1)
         groups = np.cumsum(np.any(np.diff(keys, axis=0, prepend=keys[:1]) != 0, axis=1))
-        pairs = close_in_groups(groups, bucket["node"].to_numpy(), bucket["part"].to_numpy(),
-                                _points(bucket["counts"]), percent)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        _, first, place = np.unique(bucket["node"].to_numpy(), return_index=True, return_inverse=True)
+        close = np.zeros(len(first), bool)
+        for a, b in close_pairs(groups, place, bucket["part"].to_numpy(), _points(bucket["counts"]), percent):
+            close[a] = close[b] = True
+        order = np.argsort(place, kind="stable")
+        order = order[close[place[order]]]
+        ends = np.cumsum(np.bincount(place, minlength=len(first))[close])
+        return bucket.select(["bucket", "node", "part", "counts"]).take(first[close]).append_column(
+            "groups", pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(groups[order], pa.int32())))
+
+    members = members.withColumn("bucket", F.col("bucket").cast("int"))
+    return members.groupBy("bucket").applyInArrow(search, CLOSE)
 
-    return members.groupBy("bucket").applyInArrow(search, "a bigint, b bigint").distinct()
+
+def _joined(close: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between similar sets that join the components of each bucket of ``_unsettled``.
+
+    The whole sets are compared where they meet, so neither close pairs nor links within a component are listed.
+    """
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch):
+                sets = pa.array([items.tobytes() for items in shingle_sets(rows["text"], size)], pa.binary())
+                yield pa.RecordBatch.from_arrays([rows["node"], sets], names=["node", "items"])
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        nodes, labels = bucket["node"].to_numpy(), bucket["part"].to_numpy()
+        lists = bucket["groups"].combine_chunks()
+        groups, place = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+        order = np.argsort(groups, kind="stable")
+        groups, place = groups[order], place[order]
+        pairs = close_pairs(groups, place, labels[place], _points(bucket["counts"])[place], percent)
+        sets = [np.frombuffer(items, np.uint64) for items in bucket["items"].to_pylist()]
+        links = np.array(joining_links(pairs, sets, labels, percent), np.int64).reshape(-1, 2)
+        return pa.table({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
+
+    close = cut_lineage(close)
+    with short_batches(docs.sparkSession, BATCH_TEXTS):
+        sets = _texts(close.select("node"), nodes, docs).mapInArrow(whole, "node bigint, items binary")
+        return cut_lineage(close.join(sets, "node").groupBy("bucket").applyInArrow(compare, "a bigint, b bigint"))
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -342,14 +414,11 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
         F.min(F.struct("doc_id", "text_id", "counts")).alias("least")).select("node", "least.*")
     buckets = bucket_count(docs)
     shared = cut_lineage(shared_names(profiles, buckets))
-    links = _closest(shared)
-    parts = connected_components(verified(links, nodes, docs, size, percent))
+    parts = connected_components(verified(_closest(shared), nodes, docs, size, percent))
     members = name_members(shared)
-    tried = cut_lineage(_scouted(_mixed(members, parts)))
-    found = verified(tried, nodes, docs, size, percent)
+    found = verified(_scouted(_mixed(members, parts)), nodes, docs, size, percent)
     parts = connected_components(parts.toDF("a", "b").union(found))
-    rest = _unsettled(_mixed(members, parts), nodes, 4 * buckets, percent).join(tried.union(links), ["a", "b"], "left_anti")
-    more = verified(rest, nodes, docs, size, percent)
+    more = _joined(_unsettled(_mixed(members, parts), nodes, 4 * buckets, percent), nodes, docs, size, percent)
     parts = connected_components(parts.toDF("a", "b").union(more))
     rows = profiles.select("doc_id", "n_shingles", "node").join(parts, "node", "left").select(
         "doc_id", "n_shingles", "node", F.coalesce("component", "node").alias("part"))
