@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.exchange import bucket_count, by_bucket, pack, unpack_all
+from riskframe.llm.exchange import bucket_count, by_bucket, pack, short_batches, unpack_all
 from riskframe.llm.words import Words, mix, text_slices
 from riskframe.session import cut_lineage
 
@@ -28,7 +28,8 @@ TAILS = 1024
 SAMPLE_DOCS, SAMPLE_ROUNDS = 2_000, 12
 #: Training ends when a round adds less than this to the mean log likelihood of a token.
 SETTLED = 1e-3
-SEQUENCE, CHUNK = 512, 500_000
+SEQUENCE, CHUNK = 512, 700_000
+BATCH_RUNS = 8
 ADDED = 0.1
 PRIOR = 200.0
 WORD_BUCKET_BYTES = 64 << 20
@@ -95,34 +96,32 @@ class Chain:
         return self.evaluated(classes, offsets)[1:]
 
     def evaluated(self, classes: np.ndarray, offsets: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        """The sum of what ``forward`` gives for some sequences, and their expected numbers."""
+        """The sum of what ``forward`` gives for some sequences, and their expected numbers.
+
+        Tokens are put in order of their place in a sequence, so each step works on neighbouring numbers.
+        """
         sizes = np.diff(offsets)
         order = np.argsort(-sizes, kind="stable")
         first = offsets[:-1][order]
         active = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), side="left")
-        states = len(self.start)
-        seen, moves = np.empty((len(classes), states)), np.zeros((states, states))
-        state = np.tile(self.start, (len(sizes), 1))
-        scales = []
-        for step, n in enumerate(active):
-            state = state[:n] @ self.moves if step else state[:n]
-            state *= self.ratios[classes[first[:n] + step]]
-            scales.append(state.sum(axis=1))
-            state /= scales[-1][:, None]
-            seen[first[:n] + step] = state
-        later = np.ones((0, states))
-        for step in range(len(active) - 1, -1, -1):
-            n, at = active[step], first[:active[step]] + step
-            back = np.ones((n, states))
-            if len(later):
-                m = len(later)
-                moves += seen[at[:m]].T @ later
-                back[:m] = later @ self.moves.T
-            seen[at] *= back
-            later = back * self.ratios[classes[at]] / scales[step][:, None]
-        emitted = np.stack([np.bincount(classes, seen[:, k], len(self.ratios)) for k in range(states)])
-        total = float(sum(np.log(scale).sum() for scale in scales))
-        return total, seen[offsets[:-1]].sum(axis=0), moves * self.moves, emitted
+        starts = np.cumsum(active) - active
+        classes = classes[np.concatenate([np.zeros(0, np.int64), *(first[:n] + step for step, n in enumerate(active))])]
+        chance = np.take(np.ascontiguousarray(self.ratios.T), classes, axis=1)
+        seen, scales, moves = np.empty_like(chance), np.empty(len(classes)), np.zeros_like(self.moves)
+        state, forth = self.start[:, None], np.ascontiguousarray(self.moves.T)
+        for step, (start, n) in enumerate(zip(starts, active)):
+            own = slice(start, start + n)
+            state = np.multiply(forth @ state[:, :n] if step else state, chance[:, own], out=seen[:, own])
+            state /= state.sum(axis=0, out=scales[own])
+        chance /= scales
+        for start, after, n in zip(starts[-2::-1], starts[:0:-1], active[:0:-1]):
+            own, later = slice(start, start + n), chance[:, after:after + n]
+            moves += seen[:, own] @ later.T
+            back = self.moves @ later
+            seen[:, own] *= back
+            chance[:, own] *= back
+        emitted = np.stack([np.bincount(classes, weights, len(self.ratios)) for weights in seen])
+        return float(np.log(scales).sum()), seen[:, :len(sizes)].sum(axis=1), moves * self.moves, emitted
 
     @classmethod
     def fitted(cls, starts: np.ndarray, moves: np.ndarray, emitted: np.ndarray, share: np.ndarray) -> Chain:
@@ -211,26 +210,39 @@ def first_chain(texts: pa.Array, common: np.ndarray, share: np.ndarray, states:
     return Chain(chain.start, chain.moves, ratios / (share @ ratios))
 
 
-def corpus_counts(docs: DataFrame, common: np.ndarray, chain: Chain) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-    """Log likelihood and expected starts, moves and emissions, summed over all rows.
+def class_runs(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """The classes of all texts, written once for all rounds: ``classes, cuts`` for each run of about ``CHUNK`` tokens."""
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch):
+                classes, _, offsets = encode(rows["text"], shared.value)
+                cuts = sequences(offsets)
+                edges = np.unique(np.searchsorted(cuts, [*range(0, cuts[-1], CHUNK), cuts[-1]]))
+                runs = [(classes[cuts[a]:cuts[b]].tobytes(), (cuts[a:b + 1] - cuts[a]).astype(np.int64).tobytes())
+                        for a, b in zip(edges, edges[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*runs)], names=["classes", "cuts"])
+
+    return cut_lineage(docs.select("text").mapInArrow(number, "classes binary, cuts binary"))
+
+
+def corpus_counts(runs: DataFrame, chain: Chain) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """Log likelihood and expected starts, moves and emissions, summed over all ``class_runs``.
 
     Every task returns as many numbers as the model has, so there are only a few tasks for each core.
     """
-    context, states = docs.sparkSession.sparkContext, len(chain.start)
-    shared = context.broadcast((common, chain))
+    context, states = runs.sparkSession.sparkContext, len(chain.start)
+    shared = context.broadcast(chain)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, chain = shared.value
+        chain = shared.value
         total, starts, moves, emitted = 0.0, np.zeros(states), np.zeros((states, states)), np.zeros(chain.ratios.T.shape)
         for batch in batches:
-            for rows in text_slices(batch):
-                classes, _, offsets = encode(rows["text"], common)
-                cuts = sequences(offsets)
-                edges = np.unique(np.searchsorted(cuts, [*range(0, cuts[-1], CHUNK), cuts[-1]]))
-                for a, b in zip(edges, edges[1:]):
-                    found = chain.evaluated(classes[cuts[a]:cuts[b]], cuts[a:b + 1] - cuts[a])
-                    total, starts, moves = total + found[0], starts + found[1], moves + found[2]
-                    emitted += found[3]
+            for classes, cuts in zip(batch["classes"], batch["cuts"]):
+                found = chain.evaluated(np.frombuffer(classes.as_buffer(), np.int32), np.frombuffer(cuts.as_buffer(), np.int64))
+                total, starts, moves = total + found[0], starts + found[1], moves + found[2]
+                emitted += found[3]
         values = np.concatenate([[total], starts, moves.ravel(), emitted.ravel()]).astype(np.float32)
         parts = [values[k:k + CELLS].tobytes() for k in range(0, len(values), CELLS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
@@ -240,9 +252,10 @@ def corpus_counts(docs: DataFrame, common: np.ndarray, chain: Chain) -> tuple[fl
         sums = sum(np.frombuffer(x, np.float32).astype(float) for x in part["sums"].to_pylist())
         return pa.table({"part": part["part"][:1], "sums": pa.array([sums.tobytes()], pa.binary())})
 
-    few = docs.select("text").coalesce(2 * context.defaultParallelism)
-    sums = few.mapInArrow(count, "part int, sums binary").groupBy("part").applyInArrow(
-        add_up, "part int, sums binary").toArrow().sort_by("part")  # one number for each in the model
+    few = runs.coalesce(2 * context.defaultParallelism)
+    with short_batches(runs.sparkSession, BATCH_RUNS):
+        sums = few.mapInArrow(count, "part int, sums binary").groupBy("part").applyInArrow(
+            add_up, "part int, sums binary").toArrow().sort_by("part")  # one number for each in the model
     shared.destroy()
     values = np.frombuffer(b"".join(sums["sums"].to_pylist()))
     if not len(values):
@@ -316,9 +329,10 @@ def score_texts(docs: DataFrame, train: Column, states: int = STATES) -> DataFra
     part = F.pmod(F.xxhash64("id", "text_id"), F.lit(1_000_000)) / 1_000_000
     sample = training.where(part < SAMPLE_DOCS / max(1.0, exact[-1])).select("text").toArrow()["text"]
     chain = first_chain(pc.fill_null(sample.combine_chunks(), ""), common, share, states)
+    runs = class_runs(training, common)
     before, settled = -np.inf, False
     while not settled:
-        likelihood, *expected = corpus_counts(training, common, chain)
+        likelihood, *expected = corpus_counts(runs, chain)
         chain = Chain.fitted(*expected, share)
         settled = not likelihood - before > SETTLED * tokens
         before = likelihood

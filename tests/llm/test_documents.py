@@ -278,6 +278,24 @@ def test_forward_matches_all_paths():
     assert (starts.sum(), moves.sum(), emitted.sum()) == pytest.approx((2, 3, 5))
 
 
+def test_training_rounds_read_texts_once(spark, monkeypatch):
+    """Rounds work on written class numbers, whose runs add up to the same numbers as all texts at once."""
+    pick = random.Random(2)
+    texts = [" ".join(f"w{pick.randrange(50)}" for _ in range(n)) for n in (0, 1, 40, 511, 512, 1300, 7)] + [None]
+    common = np.sort(markov.word_codes(pa.array([f"w{k}" for k in range(20)]))[0])
+    ratios = np.random.default_rng(1).gamma(2.0, 0.5, (len(common) + markov.TAILS + 1, 2))
+    chain = markov.Chain(np.array([0.3, 0.7]), np.array([[0.9, 0.1], [0.4, 0.6]]), ratios)
+    classes, _, offsets = markov.encode(pa.array(texts), common)
+    cuts = markov.sequences(offsets)
+    monkeypatch.setattr(markov, "CHUNK", 600)
+    runs = markov.class_runs(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), common)
+    assert runs.columns == ["classes", "cuts"]
+    found = markov.corpus_counts(runs, chain)
+    assert found[0] == pytest.approx(chain.forward(classes, cuts).sum(), rel=1e-5)
+    for part, whole in zip(found[1:], chain.expected(classes, cuts)):
+        assert np.allclose(part, whole, rtol=1e-5, atol=1e-5)
+
+
 def test_toxicity(spark):
     """The insults and texts are made up for the test."""
     pick = random.Random(1)
