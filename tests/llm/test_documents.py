@@ -86,9 +86,9 @@ def test_search_for_near_sets_holds_few_counts_at_once():
     assert peak < 6 * column.nbytes
 
 
-@pytest.mark.parametrize("changed, groups", [(30, 60), (1, 1)])
-def test_many_close_sets_give_few_rows(spark, changed, groups):
-    """60 texts that share most words: no two are similar after 30 changes each, all are after one."""
+@pytest.mark.parametrize("size, percent, changed, groups", [(4, 85, 30, 60), (4, 85, 1, 1), (5, 80, 60, 60), (5, 80, 1, 1)])
+def test_many_close_sets_give_few_rows(spark, size, percent, changed, groups):
+    """60 texts that share most words: no two are similar after many changes each, all are after one."""
     whole = [f"w{k}" for k in range(400)]
     rows = []
     for n in range(60):
@@ -96,13 +96,13 @@ def test_many_close_sets_give_few_rows(spark, changed, groups):
         words[4 * n:4 * n + changed] = [f"new{n}_{k}" for k in range(changed)]
         rows.append((n, " ".join(words)))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    assert len({r.component_id for r in jaccard.similar_documents(docs, 4, 85).collect()}) == groups
-    profiles = jaccard.text_profiles(docs, 4, 85).cache()
+    assert len({r.component_id for r in jaccard.similar_documents(docs, size, percent).collect()}) == groups
+    profiles = jaccard.text_profiles(docs, size, percent).cache()
     nodes = profiles.select("node", "doc_id", "text_id", "counts")
     members = nodes.selectExpr("explode(array(1L, 2L, 3L)) name", "node", "node part")
-    close = jaccard._unsettled(members, nodes, 8, 85).cache()
+    close = jaccard._unsettled(members, nodes, 8, percent).cache()
     assert close.count() <= 3 * len(rows)
-    assert jaccard._joined(close, nodes, docs, 4, 85).count() <= 3 * (len(rows) - groups)
+    assert jaccard._joined(close, nodes, docs, size, percent).count() <= 3 * (len(rows) - groups)
 
 
 def test_pipeline_drops_near_copies(spark):
